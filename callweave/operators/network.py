@@ -137,11 +137,15 @@ def forward_located_edges(pairs: DataFrame, locations: DataFrame) -> DataFrame:
                     "e.src_province", "e.dst_district", "e.dst_province"))
 
 
+def doubled(rows: DataFrame) -> DataFrame:
+    """Every row exactly twice (a narrow generate; no second scan)."""
+    return (rows.select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("_copy"))
+            .drop("_copy"))
+
+
 def contact_network(forward_edges: DataFrame) -> DataFrame:
     """The mirrored network: every located edge exactly twice."""
-    return (forward_edges
-            .select(*NETWORK_COLUMNS, F.explode(F.array(F.lit(1), F.lit(2))).alias("_copy"))
-            .drop("_copy"))
+    return doubled(forward_edges.select(*NETWORK_COLUMNS))
 
 
 def build_network(calls: DataFrame, locations: DataFrame) -> DataFrame:
