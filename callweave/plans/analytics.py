@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from callweave.functions.text import previous_month
 from callweave.operators import graph as gr
+from callweave.operators import sketches
 from callweave.plans import network_jobs as nj
 from callweave.plans import reports
 from callweave.sources import records as rec
@@ -141,3 +142,15 @@ def home_district_moves(spark: SparkSession, base: str) -> DataFrame:
             .join(before, ["prev_month", "id"], "inner")
             .where(F.col("from_district") != F.col("district"))
             .select("month", "id", "from_district", F.col("district").alias("to_district")))
+
+
+# ------------------------------------------------------ approximate counts
+
+def approx_contact_degree(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct contacts per subscriber and month (HLL sketches)."""
+    return sketches.approx_degree(nj.valid_calls(spark, base))
+
+
+def approx_district_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct located callers and callees per home district and month."""
+    return sketches.approx_reach(nj.valid_calls(spark, base), nj.home_locations(spark, base))

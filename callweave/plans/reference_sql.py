@@ -308,6 +308,14 @@ HOME_DISTRICT_PAGERANK = RBASE + """
 SELECT r.g AS month, r.id, r.pagerank, m.mean_incoming_calls
 FROM ranks r LEFT JOIN means m ON m.g = r.g AND m.id = r.id"""
 
+PAIR_COUNTS_UPSERT = BASE + """
+SELECT src, dst, sum(calls) AS calls, count(*) AS months, min(month) AS first_month,
+       max(month) AS last_month
+FROM pair_counts GROUP BY src, dst"""
+CURRENT_HOME_LOCATION = BASE + """
+SELECT h.id, h.district, h.province, h.month FROM homes h
+JOIN (SELECT id, max(month) AS month FROM homes GROUP BY id) l ON l.id = h.id AND l.month = h.month"""
+
 ALL = {
     "parse_call_lines": PARSE_CALL_LINES,
     "rejected_call_lines": REJECTED_CALL_LINES,
@@ -354,6 +362,8 @@ ALL = {
     "consolidate_mobility_products": CONSOLIDATE_MOBILITY_PRODUCTS,
     "trim_cog_extracts": TRIM_COG_EXTRACTS,
     "strip_mobility_parentheses": STRIP_MOBILITY_PARENTHESES,
+    "pair_counts_upsert": PAIR_COUNTS_UPSERT,
+    "current_home_location": CURRENT_HOME_LOCATION,
     "district_network_scores": DISTRICT_NETWORK_SCORES,
     "monthly_district_scores": MONTHLY_DISTRICT_SCORES,
     "mean_neighbor_pagerank": MEAN_NEIGHBOR_PAGERANK,
