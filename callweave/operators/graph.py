@@ -38,7 +38,9 @@ How it runs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.session import ensure_checkpoint_dir
@@ -56,6 +58,23 @@ def transition_table(edges: DataFrame, group_cols: list[str]) -> DataFrame:
             .select(*g, "src", "dst", (F.col("n") / F.col("out_n")).alias("w")))
 
 
+@contextmanager
+def _fixed_partitioning(spark: SparkSession):
+    """Run the loop with adaptive execution off, then restore the setting.
+
+    The loop fixes its own partitioning (frontier and transition rows share
+    one hash partitioning), so runtime re-planning has nothing to improve and
+    would only add planning work to each of the many small rounds.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def pagerank(edges: DataFrame, group_cols: list[str] | None = None,
              tol: float = DEFAULT_TOL, reset: float = DEFAULT_RESET,
              max_rounds: int = 1000) -> DataFrame:
@@ -75,34 +94,35 @@ def pagerank(edges: DataFrame, group_cols: list[str] | None = None,
     # Reliable checkpoints (spark.checkpoint.dir) keep the hash partitioning
     # on (group, vertex): the frontier of the next round is already placed
     # where its transition rows are, so a round shuffles only its messages.
-    trans = (transition_table(edges, g).repartition(parts, *g, "src").checkpoint())
-    vertices = trans.select(*g, F.explode(F.array("src", "dst")).alias("id")).distinct()
-    delta = (vertices.select(*g, F.col("id").alias("dst"), F.lit(float(reset)).alias("delta"))
-             .repartition(parts, *g, "dst").checkpoint())
-    history = [delta]
-    active = 1 if reset > tol else 0
-    rounds = 0
-    while active:
-        if rounds >= max_rounds:
-            raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-        frontier = (delta.where(F.col("delta") > threshold)
-                    .select(*g, F.col("dst").alias("src"), "delta"))
-        messages = (frontier.join(trans, g + ["src"], "inner")
-                    .groupBy(*g, "dst")
-                    .agg((F.sum(F.col("delta") * F.col("w")) * damping).alias("delta")))
-        rounds += 1
-        obs = Observation(f"pagerank_round_{rounds}")
-        delta = messages.observe(obs, F.count_if(F.col("delta") > threshold)
-                                 .alias("active")).checkpoint()
-        active = obs.get["active"]
-        history.append(delta)
-
-    everything = history[0]
-    for more in history[1:]:
-        everything = everything.unionByName(more)
-    return (everything.groupBy(*g, F.col("dst").alias("id"))
-            .agg(F.sum("delta").alias("pagerank"))
-            .checkpoint())
+    trans = transition_table(edges, g).repartition(parts, *g, "src").checkpoint()
+    with _fixed_partitioning(spark):
+        vertices = trans.select(*g, F.explode(F.array("src", "dst")).alias("id")).distinct()
+        delta = (vertices.select(*g, F.col("id").alias("dst"), F.lit(float(reset)).alias("delta"))
+                 .repartition(parts, *g, "dst").checkpoint())
+        history = [delta]
+        active = 1 if reset > tol else 0
+        rounds = 0
+        while active:
+            if rounds >= max_rounds:
+                raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+            frontier = (delta.where(F.col("delta") > threshold)
+                        .select(*g, F.col("dst").alias("src"), "delta"))
+            messages = (frontier.join(trans, g + ["src"], "inner")
+                        .groupBy(*g, "dst")
+                        .agg((F.sum(F.col("delta") * F.col("w")) * damping).alias("delta")))
+            rounds += 1
+            obs = Observation(f"pagerank_round_{rounds}")
+            delta = messages.observe(obs, F.count_if(F.col("delta") > threshold)
+                                     .alias("active")).checkpoint()
+            active = obs.get["active"]
+            history.append(delta)
+
+        everything = history[0]
+        for more in history[1:]:
+            everything = everything.unionByName(more)
+        return (everything.groupBy(*g, F.col("dst").alias("id"))
+                .agg(F.sum("delta").alias("pagerank"))
+                .checkpoint())
 
 
 def mean_incoming_calls(edges: DataFrame, group_cols: list[str] | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ from callweave.sources import tables as tab
 SCORE_COLUMNS = ["id", "pagerank", "mean_incoming_calls"]
 
 
-def _scores(edges: DataFrame, group_cols: list[str]) -> DataFrame:
+def rank_edges(edges: DataFrame, group_cols: list[str]) -> DataFrame:
     return gr.rank_scores(edges.select(*group_cols, "src", "dst", "calls"), group_cols)
 
 
@@ -38,7 +38,7 @@ def district_scores(forward: DataFrame, district: str,
                     group_cols: list[str] | None = None) -> DataFrame:
     """Scores of the network touching ``district``, per group (default month)."""
     g = list(group_cols or ["month"])
-    return _scores(geo.touching_district(forward, district), g)
+    return rank_edges(geo.touching_district(forward, district), g)
 
 
 # --------------------------------------------------------------- flagship
@@ -76,7 +76,7 @@ def score_tuple_lines(spark: SparkSession, base: str, month: str = nj.DEFAULT_MO
 
 def per_district_internal_scores(spark: SparkSession, base: str) -> DataFrame:
     """Scores of every listed district's internal network, per month."""
-    return _scores(per_district_internal_edges(spark, base, forward_only=True),
+    return rank_edges(per_district_internal_edges(spark, base, forward_only=True),
                    ["month", "district"]).select("month", "district", *SCORE_COLUMNS)
 
 
@@ -99,24 +99,24 @@ def province_inbound_pagerank(spark: SparkSession, base: str,
                               province: str = nj.DEFAULT_PROVINCE) -> DataFrame:
     """Scores of the calls into a province; one-way rows make sources and sinks."""
     rows = geo.to_province(nj.forward_edges(spark, base), province)
-    return _scores(rows, ["month"]).select("month", *SCORE_COLUMNS)
+    return rank_edges(rows, ["month"]).select("month", *SCORE_COLUMNS)
 
 
 def outside_province_pagerank(spark: SparkSession, base: str,
                               province: str = nj.DEFAULT_PROVINCE) -> DataFrame:
     rows = geo.outside_province(nj.forward_edges(spark, base), province)
-    return _scores(rows, ["month"]).select("month", *SCORE_COLUMNS)
+    return rank_edges(rows, ["month"]).select("month", *SCORE_COLUMNS)
 
 
 def contact_pagerank(spark: SparkSession, base: str) -> DataFrame:
     """Scores of every located subscriber over the whole monthly network."""
-    return _scores(nj.forward_edges(spark, base), ["month"]).select("month", *SCORE_COLUMNS)
+    return rank_edges(nj.forward_edges(spark, base), ["month"]).select("month", *SCORE_COLUMNS)
 
 
 def home_district_pagerank(spark: SparkSession, base: str) -> DataFrame:
     """Scores over calls within a home district, all districts in one graph."""
     rows = geo.same_district(nj.forward_edges(spark, base))
-    return _scores(rows, ["month"]).select("month", *SCORE_COLUMNS)
+    return rank_edges(rows, ["month"]).select("month", *SCORE_COLUMNS)
 
 
 def mean_incoming_calls(spark: SparkSession, base: str) -> DataFrame:
@@ -149,7 +149,7 @@ def write_district_report(spark: SparkSession, base: str, out_root: str,
     forward = (geo.touching_district(
         nj.net.forward_located_edges(nj.net.unordered_pair_counts(calls), homes), district)
         .checkpoint())
-    scores = _scores(forward, ["month"]).checkpoint()
+    scores = rank_edges(forward, ["month"]).checkpoint()
     out = f"{out_root.rstrip('/')}/{month}"
     sinks.write_tuples(sinks.score_lines(scores.select("id", "pagerank"), "pagerank"),
                        f"{out}/scores")
@@ -173,7 +173,7 @@ def write_monthly_reports(spark: SparkSession, base: str, out_root: str,
     if months:
         forward = forward.where(F.col("month").isin(list(months)))
     forward = geo.touching_district(forward, district).checkpoint()
-    scores = _scores(forward, ["month"]).checkpoint()
+    scores = rank_edges(forward, ["month"]).checkpoint()
     root = out_root.rstrip("/")
     sinks.write_tuples(sinks.score_lines(scores.select("month", "id", "pagerank"), "pagerank"),
                        f"{root}/scores", ["month"])
@@ -189,7 +189,7 @@ def write_monthly_reports(spark: SparkSession, base: str, out_root: str,
 def write_per_district_reports(spark: SparkSession, base: str, out_root: str) -> DataFrame:
     """Scores, averages and edge lists per month and listed district."""
     forward = per_district_internal_edges(spark, base, forward_only=True).checkpoint()
-    scores = _scores(forward, ["month", "district"]).checkpoint()
+    scores = rank_edges(forward, ["month", "district"]).checkpoint()
     root = out_root.rstrip("/")
     parts = ["month", "district"]
     sinks.write_tuples(sinks.score_lines(scores.select(*parts, "id", "pagerank"), "pagerank"),
