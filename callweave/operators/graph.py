@@ -94,8 +94,14 @@ def pagerank(edges: DataFrame, group_cols: list[str] | None = None,
     # Reliable checkpoints (spark.checkpoint.dir) keep the hash partitioning
     # on (group, vertex): the frontier of the next round is already placed
     # where its transition rows are, so a round shuffles only its messages.
-    trans = transition_table(edges, g).repartition(parts, *g, "src").checkpoint()
+    # The transition table is built with adaptive execution (skewed joins
+    # upstream are split), then laid out once under fixed partitioning and
+    # sorted by the join key, so its hash partitioning survives the
+    # checkpoint and no round re-shuffles or re-sorts it.
+    built = transition_table(edges, g).checkpoint()
     with _fixed_partitioning(spark):
+        trans = (built.repartition(parts, *g, "src")
+                 .sortWithinPartitions(*g, "src").checkpoint())
         vertices = trans.select(*g, F.explode(F.array("src", "dst")).alias("id")).distinct()
         delta = (vertices.select(*g, F.col("id").alias("dst"), F.lit(float(reset)).alias("delta"))
                  .repartition(parts, *g, "dst").checkpoint())
