@@ -21,7 +21,9 @@ How it runs:
 
 * Parallel edges collapse into a transition table ``(group, src, dst, w)``,
   hash-partitioned by ``(group, src)`` and checkpointed once, so no round
-  shuffles it again.
+  shuffles it again.  A source with very many targets is split into
+  buckets by a hash of the target and its frontier row is copied to each
+  bucket, so a bulk sender never loads one task with its whole fan-out.
 * Only the *frontier* (vertices whose last delta exceeds ``tol``) is sent
   each round.  It is joined to the transition table (adaptive execution
   broadcasts it once it is small) and summed per target with map-side
@@ -47,15 +49,27 @@ from callweave.session import ensure_checkpoint_dir
 
 DEFAULT_TOL = 1e-4
 DEFAULT_RESET = 0.15
+# A source with more distinct targets than this is split over several tasks.
+ROWS_PER_SOURCE_BUCKET = 200_000
 
 
-def transition_table(edges: DataFrame, group_cols: list[str]) -> DataFrame:
-    """``group..., src, dst, w``: share of src's edge rows that go to dst."""
+def transition_table(edges: DataFrame, group_cols: list[str],
+                     rows_per_bucket: int = ROWS_PER_SOURCE_BUCKET) -> DataFrame:
+    """``group..., src, dst, w, buckets, bucket``: share of src's rows going to dst.
+
+    A source with more than ``rows_per_bucket`` targets (a bulk sender) has
+    its rows spread over ``buckets`` buckets by a hash of the target, so no
+    single task holds all of them; ``bucket`` is 0 for every other source.
+    """
     g = list(group_cols)
     counted = edges.groupBy(*g, "src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    out = counted.groupBy(*g, "src").agg(F.sum("n").alias("out_n"))
+    out = (counted.groupBy(*g, "src")
+           .agg(F.sum("n").alias("out_n"), F.count(F.lit(1)).alias("fanout")))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(rows_per_bucket))).cast("int")
     return (counted.join(out, g + ["src"], "inner")
-            .select(*g, "src", "dst", (F.col("n") / F.col("out_n")).alias("w")))
+            .select(*g, "src", "dst", (F.col("n") / F.col("out_n")).alias("w"),
+                    buckets.alias("buckets"))
+            .withColumn("bucket", F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int")))
 
 
 @contextmanager
@@ -77,7 +91,8 @@ def _fixed_partitioning(spark: SparkSession):
 
 def pagerank(edges: DataFrame, group_cols: list[str] | None = None,
              tol: float = DEFAULT_TOL, reset: float = DEFAULT_RESET,
-             max_rounds: int = 1000) -> DataFrame:
+             max_rounds: int = 1000,
+             rows_per_bucket: int = ROWS_PER_SOURCE_BUCKET) -> DataFrame:
     """Unscaled PageRank per group: ``group..., id, pagerank``.
 
     Raises ``RuntimeError`` if ``max_rounds`` rounds do not converge (the
@@ -98,10 +113,17 @@ def pagerank(edges: DataFrame, group_cols: list[str] | None = None,
     # upstream are split), then laid out once under fixed partitioning and
     # sorted by the join key, so its hash partitioning survives the
     # checkpoint and no round re-shuffles or re-sorts it.
-    built = transition_table(edges, g).checkpoint()
+    built = transition_table(edges, g, rows_per_bucket).checkpoint()
+    hot = built.where(F.col("buckets") > 1).select(*g, "src", "buckets").distinct()
     with _fixed_partitioning(spark):
-        trans = (built.repartition(parts, *g, "src")
-                 .sortWithinPartitions(*g, "src").checkpoint())
+        hot = hot.repartition(parts, *g, "src").checkpoint()
+        split = not hot.isEmpty()
+        # Without hot sources the transition rows sit with their source's
+        # frontier row.  With them, rows are placed by (source, bucket) and a
+        # hot source's frontier row is sent to each of its buckets.
+        key = g + ["src", "bucket"] if split else g + ["src"]
+        trans = (built.drop("buckets").repartition(parts, *key)
+                 .sortWithinPartitions(*key).checkpoint())
         vertices = trans.select(*g, F.explode(F.array("src", "dst")).alias("id")).distinct()
         delta = (vertices.select(*g, F.col("id").alias("dst"), F.lit(float(reset)).alias("delta"))
                  .repartition(parts, *g, "dst").checkpoint())
@@ -113,7 +135,12 @@ def pagerank(edges: DataFrame, group_cols: list[str] | None = None,
                 raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
             frontier = (delta.where(F.col("delta") > threshold)
                         .select(*g, F.col("dst").alias("src"), "delta"))
-            messages = (frontier.join(trans, g + ["src"], "inner")
+            if split:
+                # Same partitioning as the frontier: a local join, no shuffle.
+                frontier = (frontier.join(hot, g + ["src"], "left")
+                            .select(*g, "src", "delta", F.explode(F.sequence(
+                                F.lit(0), F.coalesce("buckets", F.lit(1)) - 1)).alias("bucket")))
+            messages = (frontier.join(trans, key, "inner")
                         .groupBy(*g, "dst")
                         .agg((F.sum(F.col("delta") * F.col("w")) * damping).alias("delta")))
             rounds += 1

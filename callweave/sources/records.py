@@ -26,7 +26,7 @@ LOCATION_MIN_FIELDS = 4
 DISTRICT_MIN_FIELDS = 2
 
 
-def _guard(df: DataFrame, ok: Column, what: str, on_malformed: str) -> DataFrame:
+def guard(df: DataFrame, ok: Column, what: str, on_malformed: str) -> DataFrame:
     """Keep rows where ``ok`` holds; fail on the others unless asked to drop."""
     if on_malformed == "drop":
         return df.where(ok)
@@ -73,7 +73,7 @@ def parse_call_lines(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     A line needs at least four '|' fields; extra fields are ignored.
     """
     df = _with_call_fields(lines)
-    df = _guard(df, F.size("_f") >= CALL_MIN_FIELDS, "call", on_malformed)
+    df = guard(df, F.size("_f") >= CALL_MIN_FIELDS, "call", on_malformed)
     return df.select(
         "file_name", "line_no", "month",
         field("_f", 0).alias("caller"),
@@ -87,7 +87,7 @@ def parse_call_lines(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
 def parse_calls_with_landing(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """``parse_call_lines`` plus the ``landed_at`` time of the file."""
     df = _with_call_fields(lines)
-    df = _guard(df, F.size("_f") >= CALL_MIN_FIELDS, "call", on_malformed)
+    df = guard(df, F.size("_f") >= CALL_MIN_FIELDS, "call", on_malformed)
     return df.select(
         "file_name", "line_no", "month", "landed_at",
         field("_f", 0).alias("caller"),
@@ -100,7 +100,7 @@ def parse_calls_with_landing(lines: DataFrame, on_malformed: str = "fail") -> Da
 def calls(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Just ``month, src, dst`` of every valid call line (pruned for counting)."""
     df = _with_call_fields(lines)
-    df = _guard(df, F.size("_f") >= CALL_MIN_FIELDS, "call", on_malformed)
+    df = guard(df, F.size("_f") >= CALL_MIN_FIELDS, "call", on_malformed)
     return df.select("month", field("_f", 0).alias("src"), field("_f", 1).alias("dst"))
 
 
@@ -116,7 +116,7 @@ def rejected_call_lines(lines: DataFrame) -> DataFrame:
 def parse_home_locations(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """Distinct (month, id, district, province) from comma-delimited home lines."""
     df = lines.withColumn("_f", split_fields(strip_cr("line"), ","))
-    df = _guard(df, F.size("_f") >= LOCATION_MIN_FIELDS, "location", on_malformed)
+    df = guard(df, F.size("_f") >= LOCATION_MIN_FIELDS, "location", on_malformed)
     return df.select(
         "month",
         field("_f", 0).alias("id"),
@@ -161,7 +161,7 @@ def export_month(file_name: str | Column) -> Column:
 def parse_edge_exports(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Tuple-text edge lists '(src,dst)' read back as id pairs, ids kept whole."""
     df = lines.withColumn("_f", split_fields(strip_parentheses("line"), ","))
-    df = _guard(df, F.size("_f") == 2, "edge", on_malformed)
+    df = guard(df, F.size("_f") == 2, "edge", on_malformed)
     return df.select(
         export_name("file_name").alias("export"),
         export_month("file_name").alias("month"),

@@ -57,7 +57,7 @@ def read_edge_list(spark: SparkSession, path: str, sep: str = "\t",
                               F.col("_metadata.file_block_start").alias("block"),
                               F.monotonically_increasing_id().alias("pos")).alias("seq"))
              .withColumn("_f", split_fields("line", sep)))
-    lines = rec._guard(lines, F.size("_f") == 2, "edge list", on_malformed)
+    lines = rec.guard(lines, F.size("_f") == 2, "edge list", on_malformed)
     return lines.select(rtrim_whitespace(field("_f", 0)).alias("src"),
                         rtrim_whitespace(field("_f", 1)).alias("dst"), "seq")
 

@@ -155,3 +155,12 @@ def test_colliding_ids_stay_apart(spark):
                                   "src string, dst string")
     ids = {r.id for r in gr.pagerank(edges).collect()}
     assert ids == {"L71000710", "L00721006", "x"}
+
+
+def test_split_hot_sources_give_the_same_ranks(network):
+    f5 = geo.touching_district(network, "Metro")
+    plain = {r.id: r.pagerank for r in gr.pagerank(f5, ["month"]).collect()}
+    split = {r.id: r.pagerank for r in gr.pagerank(f5, ["month"], rows_per_bucket=1).collect()}
+    assert plain.keys() == split.keys()
+    for k in plain:
+        assert split[k] == pytest.approx(plain[k], abs=1e-12)
