@@ -316,6 +316,76 @@ CURRENT_HOME_LOCATION = BASE + """
 SELECT h.id, h.district, h.province, h.month FROM homes h
 JOIN (SELECT id, max(month) AS month FROM homes GROUP BY id) l ON l.id = h.id AND l.month = h.month"""
 
+_SCORES_BY_MONTH = """
+SELECT r.g AS month, r.id, r.pagerank, m.mean_incoming_calls
+FROM ranks r LEFT JOIN means m ON m.g = r.g AND m.id = r.id"""
+
+
+def _ranked(edge_filter: str) -> str:
+    """Monthly PageRank and mean incoming calls of network rows passing a filter."""
+    return RBASE + f"""
+, edge_rows AS (SELECT month AS g, src, dst, calls FROM network WHERE {edge_filter}),
+  edges AS (SELECT g, src, dst FROM edge_rows)
+""" + _PAGERANK
+
+
+OUTSIDE_PROVINCE_PAGERANK = _ranked("dst_province <> 'Centre'") + _SCORES_BY_MONTH
+CONTACT_PAGERANK = _ranked("TRUE") + _SCORES_BY_MONTH
+PER_DISTRICT_INTERNAL_SCORES = RBASE + """
+, edge_rows AS (
+  SELECT n.month || '|' || n.src_district AS g, n.src, n.dst, n.calls FROM network n
+  JOIN districts d ON n.src_district = d.district AND n.dst_district = d.district
+), edges AS (SELECT g, src, dst FROM edge_rows)
+""" + _PAGERANK + """
+SELECT split_part(r.g, '|', 1) AS month, substr(r.g, 6) AS district, r.id, r.pagerank,
+       m.mean_incoming_calls
+FROM ranks r LEFT JOIN means m ON m.g = r.g AND m.id = r.id"""
+
+_MONTHLY = _ranked("src_district = 'Mukora' OR dst_district = 'Mukora'") + """
+, scores AS (""" + _SCORES_BY_MONTH + """)
+, degrees AS (
+  SELECT month, id, count(DISTINCT other) AS degree FROM (
+    SELECT month, caller AS id, callee AS other FROM calls
+    UNION ALL SELECT month, callee, caller FROM calls)
+  GROUP BY month, id)
+, prev_month AS (
+  SELECT DISTINCT month,
+         strftime(strptime('20' || month || '01', '%Y%m%d') - INTERVAL 1 MONTH, '%y%m') AS prev
+  FROM scores)
+"""
+PAGERANK_WITH_DEGREE = _MONTHLY + """
+SELECT s.month, s.id, s.pagerank, d.degree FROM scores s
+JOIN degrees d ON d.month = s.month AND d.id = s.id"""
+DISTRICT_PAGERANK_SUMMARY = _MONTHLY + """
+, placed AS (
+  SELECT DISTINCT s.month, h.district, s.id, s.pagerank FROM scores s
+  JOIN homes h ON h.month = s.month AND h.id = s.id)
+SELECT month, district, count(*) AS subscribers, sum(pagerank) AS rank_sum,
+       avg(pagerank) AS rank_mean, max(pagerank) AS rank_max
+FROM placed GROUP BY month, district"""
+TOP_PAGERANK_SUBSCRIBERS = _MONTHLY + """
+SELECT month, CAST(rank_pos AS INTEGER) AS rank_pos, id, pagerank FROM (
+  SELECT month, id, pagerank,
+         row_number() OVER (PARTITION BY month ORDER BY pagerank DESC, id) AS rank_pos
+  FROM scores) WHERE rank_pos <= 10"""
+MONTHLY_PAGERANK_CHANGE = _MONTHLY + """
+SELECT cur.month, cur.id, prev.pagerank AS prev_pagerank, cur.pagerank FROM scores cur
+JOIN prev_month p ON p.month = cur.month
+JOIN scores prev ON prev.month = p.prev AND prev.id = cur.id"""
+PAGERANK_BY_MIGRATION_STATUS = _MONTHLY + """
+, answered AS (SELECT * FROM migration_labels WHERE status IS NOT NULL)
+, latest AS (
+  SELECT subscriber, month, min(status) AS lo, max(status) AS hi FROM answered a
+  WHERE surveyed_at = (SELECT max(surveyed_at) FROM answered b
+                       WHERE b.subscriber = a.subscriber AND b.month = a.month)
+  GROUP BY subscriber, month)
+SELECT l.month, l.lo AS status, count(*) AS subscribers, avg(s.pagerank) AS mean_prev_pagerank
+FROM latest l
+JOIN scores s ON s.id = l.subscriber
+ AND s.month = strftime(strptime('20' || l.month || '01', '%Y%m%d') - INTERVAL 1 MONTH, '%y%m')
+WHERE l.lo = l.hi
+GROUP BY l.month, l.lo"""
+
 ALL = {
     "parse_call_lines": PARSE_CALL_LINES,
     "rejected_call_lines": REJECTED_CALL_LINES,
@@ -369,4 +439,12 @@ ALL = {
     "mean_neighbor_pagerank": MEAN_NEIGHBOR_PAGERANK,
     "province_inbound_pagerank": PROVINCE_INBOUND_PAGERANK,
     "home_district_pagerank": HOME_DISTRICT_PAGERANK,
+    "outside_province_pagerank": OUTSIDE_PROVINCE_PAGERANK,
+    "contact_pagerank": CONTACT_PAGERANK,
+    "per_district_internal_scores": PER_DISTRICT_INTERNAL_SCORES,
+    "pagerank_with_degree": PAGERANK_WITH_DEGREE,
+    "district_pagerank_summary": DISTRICT_PAGERANK_SUMMARY,
+    "top_pagerank_subscribers": TOP_PAGERANK_SUBSCRIBERS,
+    "monthly_pagerank_change": MONTHLY_PAGERANK_CHANGE,
+    "pagerank_by_migration_status": PAGERANK_BY_MIGRATION_STATUS,
 }
