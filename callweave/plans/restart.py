@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -41,11 +40,10 @@ SCORE_TABLE = StructType([
 
 
 def completed_months(spark: SparkSession, out_root: str) -> set[str]:
-    try:
-        rows = spark.read.schema(LEDGER).parquet(f"{out_root}/_complete").collect()
-    except AnalysisException:
-        return set()
-    return {r.month for r in rows}
+    ledger = f"{out_root.rstrip('/')}/_complete"
+    # Appending no rows creates the ledger folder if it is missing.
+    spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
+    return {r.month for r in spark.read.schema(LEDGER).parquet(ledger).collect()}
 
 
 def run_monthly_reports(spark: SparkSession, base: str, out_root: str,

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -28,12 +27,11 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        # Appending no rows creates the ledger folder if it is missing.
+        spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(f"{self.root}/ledger")
 
     def _ledger(self) -> list[tuple[str, int]]:
-        try:
-            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger").collect()
-        except AnalysisException:
-            return []
+        rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger").collect()
         return [(r["batch"], r["version"]) for r in rows]
 
     def merged_batches(self) -> set[str]:
