@@ -386,6 +386,20 @@ JOIN scores s ON s.id = l.subscriber
 WHERE l.lo = l.hi
 GROUP BY l.month, l.lo"""
 
+CAPITAL_CONTACT_SHARE = BASE + """
+, at_capital AS (
+  SELECT month, id, max(CASE WHEN district = 'Mukora' THEN 1 ELSE 0 END) AS capital_home
+  FROM homes GROUP BY month, id
+), contacts AS (
+  SELECT DISTINCT month, caller AS id, callee AS contact FROM calls WHERE caller <> callee
+  UNION
+  SELECT DISTINCT month, callee, caller FROM calls WHERE caller <> callee
+)
+SELECT c.month, c.id, count(*) AS located_contacts, sum(a.capital_home)::BIGINT AS capital_contacts,
+       sum(a.capital_home) / count(*) AS capital_contact_share
+FROM contacts c JOIN at_capital a ON a.month = c.month AND a.id = c.contact
+GROUP BY c.month, c.id"""
+
 ALL = {
     "parse_call_lines": PARSE_CALL_LINES,
     "rejected_call_lines": REJECTED_CALL_LINES,
@@ -432,6 +446,7 @@ ALL = {
     "consolidate_mobility_products": CONSOLIDATE_MOBILITY_PRODUCTS,
     "trim_cog_extracts": TRIM_COG_EXTRACTS,
     "strip_mobility_parentheses": STRIP_MOBILITY_PARENTHESES,
+    "capital_contact_share": CAPITAL_CONTACT_SHARE,
     "pair_counts_upsert": PAIR_COUNTS_UPSERT,
     "current_home_location": CURRENT_HOME_LOCATION,
     "district_network_scores": DISTRICT_NETWORK_SCORES,
