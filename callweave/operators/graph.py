@@ -113,11 +113,15 @@ def pagerank(edges: DataFrame, group_cols: list[str] | None = None,
     # upstream are split), then laid out once under fixed partitioning and
     # sorted by the join key, so its hash partitioning survives the
     # checkpoint and no round re-shuffles or re-sorts it.
-    built = transition_table(edges, g, rows_per_bucket).checkpoint()
-    hot = built.where(F.col("buckets") > 1).select(*g, "src", "buckets").distinct()
+    sizes = Observation("pagerank_transition_rows")
+    built = (transition_table(edges, g, rows_per_bucket)
+             .observe(sizes, F.count_if(F.col("buckets") > 1).alias("hot_rows"))
+             .checkpoint())
+    split = sizes.get["hot_rows"] > 0
     with _fixed_partitioning(spark):
-        hot = hot.repartition(parts, *g, "src").checkpoint()
-        split = not hot.isEmpty()
+        if split:
+            hot = (built.where(F.col("buckets") > 1).select(*g, "src", "buckets").distinct()
+                   .repartition(parts, *g, "src").checkpoint())
         # Without hot sources the transition rows sit with their source's
         # frontier row.  With them, rows are placed by (source, bucket) and a
         # hot source's frontier row is sent to each of its buckets.
@@ -170,6 +174,8 @@ def rank_scores(edges: DataFrame, group_cols: list[str] | None = None,
                 tol: float = DEFAULT_TOL, reset: float = DEFAULT_RESET) -> DataFrame:
     """``group..., id, pagerank, mean_incoming_calls`` for every vertex."""
     g = list(group_cols or [])
+    # The cut network is materialised once; ranks and means both read it.
+    edges = edges.select(*g, "src", "dst", "calls").checkpoint()
     ranks = pagerank(edges, g, tol=tol, reset=reset)
     means = mean_incoming_calls(edges, g).drop("incoming_rows")
     return ranks.join(means, g + ["id"], "left").select(*g, "id", "pagerank",
