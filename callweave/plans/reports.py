@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from callweave.operators import geography as geo
 from callweave.operators import graph as gr
+from callweave.operators import network as net
 from callweave.plans import network_jobs as nj
 from callweave.sources import records as rec
 from callweave.sources import sinks
@@ -147,7 +148,7 @@ def write_district_report(spark: SparkSession, base: str, out_root: str,
     homes = rec.parse_home_locations(
         tab.read_homes(spark, base).where(F.col("month") == F.lit(month)), on_malformed="drop")
     forward = (geo.touching_district(
-        nj.net.forward_located_edges(nj.net.unordered_pair_counts(calls), homes), district)
+        net.forward_located_edges(net.unordered_pair_counts(calls), homes), district)
         .checkpoint())
     scores = rank_edges(forward, ["month"]).checkpoint()
     out = f"{out_root.rstrip('/')}/{month}"
@@ -156,7 +157,7 @@ def write_district_report(spark: SparkSession, base: str, out_root: str,
     sinks.write_tuples(sinks.score_lines(scores.select("id", "mean_incoming_calls")
                                          .where(F.col("mean_incoming_calls").isNotNull()),
                                          "mean_incoming_calls"), f"{out}/mean_incoming_calls")
-    sinks.write_tuples(sinks.edge_lines(nj.net.doubled(forward.select("src", "dst"))),
+    sinks.write_tuples(sinks.edge_lines(net.doubled(forward.select("src", "dst"))),
                        f"{out}/edge_list")
     return scores.select(*SCORE_COLUMNS)
 
@@ -181,7 +182,7 @@ def write_monthly_reports(spark: SparkSession, base: str, out_root: str,
         scores.select("month", "id", "mean_incoming_calls")
         .where(F.col("mean_incoming_calls").isNotNull()), "mean_incoming_calls"),
         f"{root}/mean_incoming_calls", ["month"])
-    sinks.write_tuples(sinks.edge_lines(nj.net.doubled(forward.select("month", "src", "dst"))),
+    sinks.write_tuples(sinks.edge_lines(net.doubled(forward.select("month", "src", "dst"))),
                        f"{root}/edge_list", ["month"])
     return scores.select("month", *SCORE_COLUMNS)
 
@@ -198,6 +199,6 @@ def write_per_district_reports(spark: SparkSession, base: str, out_root: str) ->
         scores.select(*parts, "id", "mean_incoming_calls")
         .where(F.col("mean_incoming_calls").isNotNull()), "mean_incoming_calls"),
         f"{root}/mean_incoming_calls", parts)
-    sinks.write_tuples(sinks.edge_lines(nj.net.doubled(forward.select(*parts, "src", "dst"))),
+    sinks.write_tuples(sinks.edge_lines(net.doubled(forward.select(*parts, "src", "dst"))),
                        f"{root}/edge_list", parts)
     return scores.select(*parts, *SCORE_COLUMNS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from callweave.plans import exports, migration_model, reports
+from callweave.plans import exports, migration_model, network_jobs, reports
 
 
 def read_tuples(spark, path):
@@ -21,7 +21,7 @@ def test_district_report_round_trip_and_rerun(spark, data_dir, tmp_path):
     assert back.keys() == want.keys()
     assert all(abs(back[k] - want[k]) <= 1e-9 * want[k] for k in want)
     edges = spark.read.text(f"{out}/0604/edge_list")
-    assert edges.count() == reports.nj.district_network_edge_list(spark, base).count()
+    assert edges.count() == network_jobs.district_network_edge_list(spark, base).count()
     means = read_tuples(spark, f"{out}/0604/mean_incoming_calls").count()
     assert means == scores.where(F.col("mean_incoming_calls").isNotNull()).count()
 
