@@ -1,4 +1,4 @@
-"""Column expressions for the delimited text the study's files arrive in.
+"""Column expressions for the delimited text that call-network files arrive in.
 
 Every function here returns a built-in Spark ``Column`` so that the work stays
 inside whole-stage code generation; none of them is a Python UDF.

@@ -2,7 +2,7 @@
 
 Every job takes the session and the folder holding the landed tables
 (``<base>/call_lines.parquet`` and so on) and returns a lazy DataFrame; the
-caller decides where it goes.  Parameters default to the study's standard
+caller decides where it goes.  Parameters default to the standard
 run: month ``0604``, the capital district ``Mukora``, its province
 ``Centre``.
 """

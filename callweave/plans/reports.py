@@ -4,8 +4,8 @@ The flagship report ranks the network of one month's calls touching one
 district (the capital by default) and publishes three outputs:
 
 * scores: ``(id,pagerank)`` per subscriber;
-* the mean incoming call count per subscriber (historically published under
-  the name of a neighbour average);
+* the mean incoming call count per subscriber (published as the neighbour
+  average);
 * the edge list ``(src,dst)``, every network row, duplicates kept.
 
 Ranking uses the located edges once each instead of the doubled network:

@@ -1,6 +1,6 @@
 """Explicit schemas of the landed tables and a reader that never infers.
 
-The study's inputs are delimited text files that an ingest step lands as rows
+The inputs are delimited text files that an ingest step lands as rows
 (one row per line, with the file name and 1-based line number).  Each table
 lives as Parquet under a base folder as ``<base>/<name>.parquet``.  Readers
 always pass the schema, so nothing is inferred and a drifted file fails fast.

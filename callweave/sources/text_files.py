@@ -1,4 +1,4 @@
-"""Readers for the study's raw text files, for data not yet landed as tables.
+"""Readers for raw call-network text files, for data not yet landed as tables.
 
 Each reader takes paths (folders or globs) and returns rows with the file
 they came from (``_metadata.file_path``), so one distributed scan covers all
