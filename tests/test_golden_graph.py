@@ -164,3 +164,17 @@ def test_split_hot_sources_give_the_same_ranks(network):
     assert plain.keys() == split.keys()
     for k in plain:
         assert split[k] == pytest.approx(plain[k], abs=1e-12)
+
+
+def test_round_guard_raises(network):
+    f5 = geo.touching_district(network, "Metro")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        gr.pagerank(f5, ["month"], max_rounds=2)
+
+
+def test_empty_graph_and_high_tolerance(spark):
+    empty = spark.createDataFrame([], "src string, dst string")
+    assert gr.pagerank(empty).count() == 0
+    edges = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    ranks = {r.id: r.pagerank for r in gr.pagerank(edges, tol=0.2).collect()}
+    assert ranks == {"a": 0.15, "b": 0.15}
