@@ -128,9 +128,9 @@ def pagerank(edges: DataFrame, group_cols: list[str] | None = None,
         key = g + ["src", "bucket"] if split else g + ["src"]
         trans = (built.drop("buckets").repartition(parts, *key)
                  .sortWithinPartitions(*key).checkpoint())
-        vertices = trans.select(*g, F.explode(F.array("src", "dst")).alias("id")).distinct()
-        delta = (vertices.select(*g, F.col("id").alias("dst"), F.lit(float(reset)).alias("delta"))
-                 .repartition(parts, *g, "dst").checkpoint())
+        # The distinct on (group, vertex) already hash-partitions the start.
+        vertices = trans.select(*g, F.explode(F.array("src", "dst")).alias("dst")).distinct()
+        delta = vertices.withColumn("delta", F.lit(float(reset))).checkpoint()
         history = [delta]
         active = 1 if reset > tol else 0
         rounds = 0
