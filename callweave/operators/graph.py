@@ -89,6 +89,67 @@ def _fixed_partitioning(spark: SparkSession):
         spark.conf.set(key, before)
 
 
+class Transitions:
+    """The transition rows of a PageRank run, laid out for the rounds."""
+
+    def __init__(self, trans: DataFrame, hot: DataFrame | None, key: list[str],
+                 group_cols: list[str]):
+        self.trans, self.hot, self.key, self.group_cols = trans, hot, key, group_cols
+
+
+def prepare_transitions(edges: DataFrame, group_cols: list[str],
+                        rows_per_bucket: int = ROWS_PER_SOURCE_BUCKET) -> Transitions:
+    """Build the transition table and lay it out for the rounds.
+
+    The table is built with the session's settings (adaptive execution
+    splits skewed joins upstream) and then written once, hash-partitioned and sorted by its join key, so its
+    partitioning survives the checkpoint and no round re-shuffles or
+    re-sorts it.  Without hot sources the rows sit with their source's
+    frontier row; with them, rows are placed by (source, bucket) and a hot
+    source's frontier row goes to each of its buckets.
+    """
+    spark = edges.sparkSession
+    g = list(group_cols)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = Observation("pagerank_transition_rows")
+    built = (transition_table(edges, g, rows_per_bucket)
+             .observe(sizes, F.count_if(F.col("buckets") > 1).alias("hot_rows"))
+             .checkpoint())
+    split = sizes.get["hot_rows"] > 0
+    hot = None
+    with _fixed_partitioning(spark):
+        if split:
+            hot = (built.where(F.col("buckets") > 1).select(*g, "src", "buckets").distinct()
+                   .repartition(parts, *g, "src").checkpoint())
+        key = g + ["src", "bucket"] if split else g + ["src"]
+        trans = (built.drop("buckets").repartition(parts, *key)
+                 .sortWithinPartitions(*key).checkpoint())
+    return Transitions(trans, hot, key, g)
+
+
+def start_deltas(t: Transitions, reset: float = DEFAULT_RESET) -> DataFrame:
+    """``reset`` for every vertex; the distinct already partitions by vertex."""
+    g = t.group_cols
+    vertices = t.trans.select(*g, F.explode(F.array("src", "dst")).alias("dst")).distinct()
+    return vertices.withColumn("delta", F.lit(float(reset))).checkpoint()
+
+
+def next_deltas(delta: DataFrame, t: Transitions, tol: float = DEFAULT_TOL,
+                reset: float = DEFAULT_RESET) -> DataFrame:
+    """One round: deltas above ``tol`` pass ``(1 - reset)`` of themselves along."""
+    g = t.group_cols
+    frontier = (delta.where(F.col("delta") > F.lit(float(tol)))
+                .select(*g, F.col("dst").alias("src"), "delta"))
+    if t.hot is not None:
+        # Same partitioning as the frontier: a local join, no shuffle.
+        frontier = (frontier.join(t.hot, g + ["src"], "left")
+                    .select(*g, "src", "delta", F.explode(F.sequence(
+                        F.lit(0), F.coalesce("buckets", F.lit(1)) - 1)).alias("bucket")))
+    return (frontier.join(t.trans, t.key, "inner")
+            .groupBy(*g, "dst")
+            .agg((F.sum(F.col("delta") * F.col("w")) * F.lit(1.0 - float(reset))).alias("delta")))
+
+
 def pagerank(edges: DataFrame, group_cols: list[str] | None = None,
              tol: float = DEFAULT_TOL, reset: float = DEFAULT_RESET,
              max_rounds: int = 1000,
@@ -102,55 +163,23 @@ def pagerank(edges: DataFrame, group_cols: list[str] | None = None,
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     g = list(group_cols or [])
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    threshold = F.lit(float(tol))
-    damping = F.lit(1.0 - float(reset))
-
     # Reliable checkpoints (spark.checkpoint.dir) keep the hash partitioning
     # on (group, vertex): the frontier of the next round is already placed
     # where its transition rows are, so a round shuffles only its messages.
-    # The transition table is built with adaptive execution (skewed joins
-    # upstream are split), then laid out once under fixed partitioning and
-    # sorted by the join key, so its hash partitioning survives the
-    # checkpoint and no round re-shuffles or re-sorts it.
-    sizes = Observation("pagerank_transition_rows")
-    built = (transition_table(edges, g, rows_per_bucket)
-             .observe(sizes, F.count_if(F.col("buckets") > 1).alias("hot_rows"))
-             .checkpoint())
-    split = sizes.get["hot_rows"] > 0
+    t = prepare_transitions(edges, g, rows_per_bucket)
     with _fixed_partitioning(spark):
-        if split:
-            hot = (built.where(F.col("buckets") > 1).select(*g, "src", "buckets").distinct()
-                   .repartition(parts, *g, "src").checkpoint())
-        # Without hot sources the transition rows sit with their source's
-        # frontier row.  With them, rows are placed by (source, bucket) and a
-        # hot source's frontier row is sent to each of its buckets.
-        key = g + ["src", "bucket"] if split else g + ["src"]
-        trans = (built.drop("buckets").repartition(parts, *key)
-                 .sortWithinPartitions(*key).checkpoint())
-        # The distinct on (group, vertex) already hash-partitions the start.
-        vertices = trans.select(*g, F.explode(F.array("src", "dst")).alias("dst")).distinct()
-        delta = vertices.withColumn("delta", F.lit(float(reset))).checkpoint()
+        delta = start_deltas(t, reset)
         history = [delta]
         active = 1 if reset > tol else 0
         rounds = 0
         while active:
             if rounds >= max_rounds:
                 raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-            frontier = (delta.where(F.col("delta") > threshold)
-                        .select(*g, F.col("dst").alias("src"), "delta"))
-            if split:
-                # Same partitioning as the frontier: a local join, no shuffle.
-                frontier = (frontier.join(hot, g + ["src"], "left")
-                            .select(*g, "src", "delta", F.explode(F.sequence(
-                                F.lit(0), F.coalesce("buckets", F.lit(1)) - 1)).alias("bucket")))
-            messages = (frontier.join(trans, key, "inner")
-                        .groupBy(*g, "dst")
-                        .agg((F.sum(F.col("delta") * F.col("w")) * damping).alias("delta")))
             rounds += 1
             obs = Observation(f"pagerank_round_{rounds}")
-            delta = messages.observe(obs, F.count_if(F.col("delta") > threshold)
-                                     .alias("active")).checkpoint()
+            delta = (next_deltas(delta, t, tol, reset)
+                     .observe(obs, F.count_if(F.col("delta") > F.lit(float(tol))).alias("active"))
+                     .checkpoint())
             active = obs.get["active"]
             history.append(delta)
 

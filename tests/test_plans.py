@@ -57,3 +57,16 @@ def test_top_k_is_limited_per_task(spark, data_dir):
     top = scores.withColumn("rank_pos", F.row_number().over(order)).where("rank_pos <= 10")
     assert "WindowGroupLimit" in plan_text(top)
     assert top.count() == 10
+
+
+@pytest.mark.parametrize("rows_per_bucket", [200_000, 1])
+def test_a_pagerank_round_shuffles_only_its_messages(spark, rows_per_bucket):
+    from callweave.operators import graph as gr
+    edges = spark.createDataFrame([("m", "a", "b"), ("m", "a", "c"), ("m", "b", "a"),
+                                   ("m", "c", "a")], "month string, src string, dst string")
+    t = gr.prepare_transitions(edges, ["month"], rows_per_bucket)
+    with gr._fixed_partitioning(spark):
+        start = gr.start_deltas(t)
+        text = plan_text(gr.next_deltas(start, t))
+    # Only the messages move; a split run also places the fanned-out frontier.
+    assert text.count("Exchange") == (1 if t.hot is None else 2)
