@@ -28,9 +28,14 @@ ROW = ["doc_id", "version"]
 
 
 def row_key(documents: DataFrame) -> DataFrame:
-    """Documents as ``doc_id, version, text``; rows of one id differ in version."""
+    """Documents as ``doc_id, version, text, document``; rows of one id differ in version.
+
+    ``document`` has all columns but the text.
+    """
+    others = [F.col(c) for c in documents.columns if c != "text"]
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                            F.xxhash64("text").alias("version"), "text")
+                            F.xxhash64("text").alias("version"), "text",
+                            F.struct(*others).alias("document"))
 
 
 def line_windows(rows: DataFrame, width: int = LINES_PER_WINDOW) -> DataFrame:
@@ -79,7 +84,7 @@ def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
 
 
 def drop_repeated_lines(documents: DataFrame, width: int = LINES_PER_WINDOW) -> DataFrame:
-    """``doc_id, version, n_lines, n_removed, text``: every document without such lines."""
+    """``doc_id, document, n_lines, n_removed, text``: every document without such lines."""
     rows = row_key(documents)
     removed = (later_windows(line_windows(rows, width)).groupBy(*ROW)
                .agg(F.collect_set(F.struct("start", "stop")).alias("removed")))
@@ -87,9 +92,9 @@ def drop_repeated_lines(documents: DataFrame, width: int = LINES_PER_WINDOW) ->
         F.size(F.split(text, "\n"))).cast("long")
     cut = without_lines(F.when(F.col("removed").isNotNull(), F.col("text")), "removed")
     return (rows.join(removed, ROW, "left")
-            .select(*ROW, n_lines(F.col("text")).alias("n_lines"), "removed", "text",
+            .select("doc_id", "document", n_lines(F.col("text")).alias("n_lines"), "removed", "text",
                     cut.alias("cut"))
-            .select(*ROW, "n_lines",
+            .select("doc_id", "document", "n_lines",
                     F.when(F.col("removed").isNull(), 0).otherwise(
                         F.col("n_lines") - n_lines(F.col("cut"))).cast("long").alias("n_removed"),
                     F.when(F.col("removed").isNull(), F.col("text"))
