@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from callweave.session import ensure_checkpoint_dir
 
-ORDER = 3
+ORDER = 2
 DISCOUNT = 0.75
 FREQUENT = 1e-4
 BYTES_PER_GROUP = 6_000_000
@@ -49,27 +49,23 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def grams(words: list[bytes], frequent: frozenset[bytes], order: int) -> Iterator[bytes]:
-    """All n-grams of a text, those of two words and more only over frequent words."""
-    yield from words
-    run: list[bytes] = []
-    for word in words:
-        if word in frequent:
-            run = [*run[1 - order:], word] if order > 1 else []
-            for start in range(len(run) - 1):
-                yield b" ".join(run[start:])
-        else:
-            run = []
+def longer_grams(words: list[bytes], frequent: frozenset[bytes], order: int) -> Iterator[bytes]:
+    """The n-grams of two words and more of a text; all their words are frequent."""
+    common = [w if w in frequent else None for w in words]
+    for size in range(2, order + 1):
+        for gram in zip(*(common[i:] for i in range(size))):
+            if None not in gram:
+                yield b" ".join(gram)
 
 
-def counted(texts: DataFrame, frequent: frozenset[bytes], order: int) -> DataFrame:
-    """``gram, count`` over all texts."""
+def counted(texts: DataFrame, grams: Callable[[list[bytes]], Iterable[bytes]]) -> DataFrame:
+    """``gram, count`` of what ``grams`` finds in the tokens of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter[bytes] = Counter()
             for text in batch["text"]:
-                found.update(grams(tokens(text.as_buffer().to_pybytes()), frequent, order))
+                found.update(grams(tokens(text.as_buffer().to_pybytes())))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
                 ["gram", "count"])
@@ -78,13 +74,12 @@ def counted(texts: DataFrame, frequent: frozenset[bytes], order: int) -> DataFra
             .groupBy("gram").agg(F.sum("count").alias("count")))
 
 
-def with_histories(counts: DataFrame) -> DataFrame:
+def with_histories(words: DataFrame, longer: DataFrame) -> DataFrame:
     """``gram, count, followed, followers``: as a history, how often and by how many words."""
-    text = F.col("gram").cast("string")
-    longer = (counts.where(F.instr(text, " ") > 0)
-              .groupBy(F.regexp_replace(text, " [^ ]*$", "").cast("binary").alias("gram"))
-              .agg(F.sum("count").alias("followed"), F.count(F.lit(1)).alias("followers")))
-    return counts.join(longer, "gram", "left")
+    history = F.regexp_replace(F.col("gram").cast("string"), " [^ ]*$", "").cast("binary")
+    histories = (longer.groupBy(history.alias("gram"))
+                 .agg(F.sum("count").alias("followed"), F.count(F.lit(1)).alias("followers")))
+    return words.union(longer).join(histories, "gram", "left")
 
 
 class Automaton:
@@ -98,7 +93,7 @@ class Automaton:
         number = {h: i for i, h in enumerate(histories)}
         self.arcs: list[dict[bytes, tuple[float, int]]] = [{} for _ in histories]
         self.failure = [(0, 0.0)] * len(histories)
-        self.base = {}
+        self.single_words = self.arcs[0]
         shorter = lambda gram: gram.partition(b" ")[2]
 
         def state(gram: bytes) -> int:
@@ -112,7 +107,6 @@ class Automaton:
             history, space, word = gram.rpartition(b" ")
             if not space:
                 chance[gram] = (count + 1) / all_mass
-                self.base[gram] = math.log10(chance[gram])
             else:
                 _, followed, followers = known[history]
                 chance[gram] = (max(count - discount, 0)
@@ -148,14 +142,14 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = ORDER,
                              F.coalesce(held_out, F.lit(False)).alias("held_out"),
                              F.coalesce("text", F.lit("")).alias("text"))
     training = texts.where("NOT held_out")
-    words = counted(training, frozenset(), 1).checkpoint()
+    words = counted(training, lambda words: words).checkpoint()
     size = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     n_tokens, n_words = size
     # At most 1 / frequent_share words can have so large a share.
     frequent = frozenset(bytes(r.gram) for r in words.where(
         F.col("count") >= F.lit(frequent_share * n_tokens)).select("gram").collect())
-    longer = counted(training, frequent, order).where(F.instr(F.col("gram").cast("string"), " ") > 0)
-    model = with_histories(words.union(longer))
+    longer = counted(training, lambda words: longer_grams(words, frequent, order)).checkpoint()
+    model = with_histories(words, longer)
 
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + n_bytes // bytes_per_group
@@ -166,15 +160,15 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = ORDER,
         for batch in batches:
             wanted: dict[int, set[bytes]] = {}
             for part, text in zip(batch["part"].to_pylist(), batch["text"]):
-                wanted.setdefault(part, set()).update(
-                    grams(tokens(text.as_buffer().to_pybytes()), frequent, order))
+                words = tokens(text.as_buffer().to_pybytes())
+                wanted.setdefault(part, set()).update(words, longer_grams(words, frequent, order))
             for part, found in wanted.items():
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part] * len(found), pa.int64()), pa.array(list(found), pa.binary())],
                     ["part", "gram"])
 
-    answers = dealt.select("part", "text").mapInArrow(ask, "part long, gram binary").join(
-        model, "gram")
+    # With all columns, as below: Spark deals out the texts once for both.
+    answers = dealt.mapInArrow(ask, "part long, gram binary").join(model, "gram")
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         known = dict(zip(answers["gram"].to_pylist(), zip(*(
@@ -183,7 +177,7 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = ORDER,
         rows = []
         for text in texts["text"]:
             words = tokens(text.as_buffer().to_pybytes())
-            base = [b for w in words if (b := automaton.base.get(w)) is not None]
+            base = [arc[0] for w in words if (arc := automaton.single_words.get(w))]
             unseen = (len(words) - len(base)) * automaton.unseen
             rows.append((len(words), len(base), math.fsum(base) + unseen, automaton.score(words)))
         columns = list(zip(*rows)) or [()] * 4

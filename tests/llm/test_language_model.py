@@ -47,7 +47,7 @@ def test_score_follows_the_formula(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choices("abcde", [9, 5, 3, 2, 1], k=rng.randrange(12)))
              for _ in range(40)] + ["a b zz a b", "zz"]
-    got = scored(spark, texts, {40, 41}, frequent_share=0.0, bytes_per_group=100)
+    got = scored(spark, texts, {40, 41}, order=3, frequent_share=0.0, bytes_per_group=100)
     model = Counter()
     for text in texts[:40]:
         words = [*text.split(), "END"]
@@ -65,7 +65,7 @@ def test_chances_after_any_history_add_up():
     counts = Counter()
     for text in TRAINING:
         words = language_model.tokens(text.encode())
-        counts.update(language_model.grams(words, frozenset(words), 3))
+        counts.update([*words, *language_model.longer_grams(words, frozenset(words), 3)])
     known = {}
     for gram, count in counts.items():
         after = [c for g, c in counts.items() if b" " in g and g.rpartition(b" ")[0] == gram]
