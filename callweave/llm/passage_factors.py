@@ -38,14 +38,14 @@ from callweave.llm.hashing import run_hashes, smallest_of_runs, word_hashes
 MIN_WORDS = 50
 BLOCK_WORDS = 16
 ROW = ["doc_id", "version"]
-ROW_SCHEMA = "doc_id long, version long"
+ROW_SCHEMA = "doc_id long, version int"
 
 
 def row_key(documents: DataFrame) -> DataFrame:
     """Documents as ``doc_id, version, text``; rows of one id differ in version."""
     text = F.coalesce("text", F.lit(""))
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                            F.xxhash64(text).alias("version"), text.alias("text"))
+                            F.hash(text).alias("version"), text.alias("text"))
 
 
 def blocks_of_windows(words: np.ndarray, min_words: int) -> np.ndarray:
@@ -84,26 +84,39 @@ def in_several(found: DataFrame, key: str) -> DataFrame:
 
 
 def candidate_windows(rows: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, version, start, window`` where the window's block is known elsewhere."""
+    """``doc_id, version, start, window, earlier`` where the window's block is known elsewhere.
+
+    ``earlier`` says that an earlier document has the block, so that it may have the window.
+    """
     blocks = document_blocks(rows, min_words)
     known = (blocks.join(in_several(blocks, "block"), "block").groupBy(*ROW)
-             .agg(F.collect_set("block").alias("blocks")))
+             .agg(F.collect_set("block").alias("blocks"),
+                  F.collect_set(F.when(F.col("first_doc") < F.col("doc_id"), F.col("block")))
+                  .alias("earlier")))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, windows = [], []
-            for text, blocks in zip(batch["text"], batch["blocks"]):
+            starts, windows, earlier = [], [], []
+            for text, blocks, known in zip(batch["text"], batch["blocks"], batch["earlier"]):
+                if not blocks.is_valid:
+                    starts.append(np.zeros(0, np.int32))
+                    windows.append(np.zeros(0, np.int64))
+                    earlier.append(np.zeros(0, bool))
+                    continue
                 words = word_hashes(text.as_buffer())
-                at = np.flatnonzero(np.isin(blocks_of_windows(words, min_words),
-                                            blocks.values.to_numpy()))
+                own = blocks_of_windows(words, min_words)
+                at = np.flatnonzero(np.isin(own, blocks.values.to_numpy()))
+                earlier.append(np.isin(own[at], known.values.to_numpy()))
                 starts.append(at.astype(np.int32))
                 windows.append(run_hashes(words, min_words)[at].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [*repeated(batch, [len(x) for x in starts]), pa.array(np.concatenate(starts)),
-                 pa.array(np.concatenate(windows))], [*ROW, "start", "window"])
+                 pa.array(np.concatenate(windows)), pa.array(np.concatenate(earlier))],
+                [*ROW, "start", "window", "earlier"])
 
-    return (rows.join(known, ROW)
-            .mapInArrow(look, f"{ROW_SCHEMA}, start int, window long"))
+    # The same left join as in drop_copied_passages: Spark shuffles the texts once for both.
+    return (rows.join(known, ROW, "left")
+            .mapInArrow(look, f"{ROW_SCHEMA}, start int, window long, earlier boolean"))
 
 
 def factors(starts: np.ndarray, min_words: int) -> list[tuple[int, int]]:
@@ -125,7 +138,7 @@ def drop_copied_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     """
     rows = row_key(documents)
     windows = candidate_windows(rows, min_words)
-    copied = (windows.join(in_several(windows, "window"), "window")
+    copied = (windows.where("earlier").join(in_several(windows, "window"), "window")
               .where("first_doc < doc_id").groupBy(*ROW)
               .agg(F.collect_list("start").alias("starts")))
 
