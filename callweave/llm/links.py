@@ -12,12 +12,12 @@ def large_star(links: DataFrame) -> DataFrame:
     lowest = (both.groupBy("node").agg(F.min("root").alias("low"))
               .select("node", F.least("node", "low").alias("low")).hint("rebalance"))
     return (both.join(lowest, "node").where("root > node")
-            .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct())
+            .select(F.col("root").alias("node"), F.col("low").alias("root")))
 
 
 def small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of these."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("low")).hint("rebalance")
+    lowest = links.groupBy("node").agg(F.min("root").alias("low"))
     return (links.join(lowest, "node").where("root > low")
             .select(F.col("root").alias("node"), F.col("low").alias("root"))
             .union(lowest.select("node", "low")).distinct())
@@ -30,7 +30,9 @@ def components(links: DataFrame) -> DataFrame:
     checkpointed, and ends the work when it has changed no link.
     """
     links = links.where("node <> root").select(F.greatest("node", "root").alias("node"),
-                                               F.least("node", "root").alias("root"))
+                                               F.least("node", "root").alias("root")).checkpoint()
+    if links.isEmpty():
+        return links
     before = None
     while True:
         seen = Observation()

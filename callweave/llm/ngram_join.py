@@ -129,7 +129,7 @@ def in_blocks(members: DataFrame, block_size: int) -> DataFrame:
             .withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("low", F.least("block", "other"))
-            .withColumn("high", F.greatest("block", "other")).drop("blocks", "other"))
+            .withColumn("high", F.greatest("block", "other")).drop("other"))
 
 
 def shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -172,7 +172,10 @@ def shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def verified(texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """``node, root, links``: ties and numbers of links found in each pair of blocks."""
+    """``node, root, links, whole`` for each pair of blocks: ties and numbers of links.
+
+    ``whole`` says that the pair is all of its group, which makes the roots final.
+    """
 
     def verify(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks().sort_by("class")
@@ -198,10 +201,11 @@ def verified(texts: DataFrame, words: int, similarity: float) -> DataFrame:
                     lowest = np.where(tie, roots[other], len(names)).min(axis=1)
                     roots[side] = np.minimum(roots[side], lowest)
         return pa.table({"node": pa.array(names, pa.binary()), "links": links,
-                         "root": pa.array([names[i] for i in roots], pa.binary())})
+                         "root": pa.array([names[i] for i in roots], pa.binary()),
+                         "whole": pa.array([rows["blocks"][0].as_py() == 1] * len(names))})
 
     return texts.groupBy("group", "low", "high").applyInArrow(
-        verify, "node binary, links long, root binary")
+        verify, "node binary, links long, root binary, whole boolean")
 
 
 def similar_texts(documents: DataFrame, similarity: float = SIMILARITY, words: int = WORDS,
@@ -221,13 +225,14 @@ def similar_texts(documents: DataFrame, similarity: float = SIMILARITY, words: i
     groups = groups.union(groups.select("root", "root").distinct()).toDF("class", "group")
     members = groups.join(classes.select("class", "copies", "n_grams", "row"), "class")
     pieces = in_blocks(members, block_size).select(
-        "group", "low", "high", "block", "class", "copies",
+        "group", "low", "high", "block", "blocks", "class", "copies",
         F.coalesce("row.doc_id", F.lit(-1)).alias("doc_id"), F.col("row.version").alias("version"))
     # Equal versions of equal ids are equal texts, so one of them will do.
     texts = keyed(documents).withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
     found = (verified(pieces.join(texts, ROW).dropDuplicates(["low", "high", "class"]), words,
                       similarity).checkpoint())
-    ties = components(found.select("node", "root"))
+    ties = (components(found.where("NOT whole").select("node", "root"))
+            .union(found.where("whole").select("node", "root")))
     links = found.groupBy(F.col("node").alias("class")).agg(F.sum("links").alias("links"))
     tied = (classes.select("class", "copies", "first_id").join(links, "class", "left")
             .join(ties.withColumnRenamed("node", "class"), "class", "left")
