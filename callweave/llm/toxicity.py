@@ -44,7 +44,8 @@ DEPTH = 3
 REJECT_FROM = 0.7
 NEAR = 5
 # How many standard errors the log odds of a learnt entry must be above even odds.
-CERTAINTY = 3.0
+CERTAINTY = 4.0
+SKETCHED_LETTERS = 8
 WORDS_REMEMBERED = 300_000
 
 # Common insults.
@@ -128,6 +129,17 @@ def described(rows: DataFrame, learnt: frozenset[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(features("text"))).drop("text")
 
 
+def without_copies(examples: DataFrame) -> DataFrame:
+    """One example of each group of copies, else their chance words would seem telling.
+
+    Near copies mostly agree in the smallest hash of their longer words.
+    """
+    longer = F.filter(F.split("text", r"\s+"), lambda word: F.length(word) >= SKETCHED_LETTERS)
+    sketch = F.array_min(F.transform(longer, lambda word: F.xxhash64(word)))
+    return (examples.withColumn("sketch", F.coalesce(sketch, F.xxhash64("text")))
+            .dropDuplicates(["sketch", "label"]).drop("sketch"))
+
+
 def learnt_lexicon(examples: DataFrame) -> frozenset[str]:
     """Entries whose log odds of a toxic document are surely above even."""
 
@@ -165,8 +177,8 @@ class ToxicityModel:
         place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
         # The number of chosen labels is bounded, so they may go to every task.
         chosen = labels.where(place < share)
-        examples = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                    .join(F.broadcast(chosen), "doc_id")
+        texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        examples = (without_copies(texts.join(F.broadcast(chosen), "doc_id"))
                     .withColumn("third", F.pmod(F.xxhash64("doc_id", F.lit("third")), F.lit(3)))
                     .checkpoint())
         self.learnt = learnt_lexicon(examples.where("third = 0"))
