@@ -1,14 +1,16 @@
 """Command line for the batch jobs that write outputs.
 
     python -m callweave district-report  --base DIR --out DIR [--month 0604] [--district Mukora]
-    python -m callweave monthly-reports  --base DIR --out DIR [--district Mukora] [--resume]
+    python -m callweave monthly-reports  --base DIR --out DIR [--district Mukora]
     python -m callweave district-reports --base DIR --out DIR
     python -m callweave ingest           --base DIR --out DIR
     python -m callweave clean-exports    --base DIR --out DIR
     python -m callweave mobility         --base DIR --out DIR
+    python -m callweave contact-network  --base DIR --out DIR
 
 ``--base`` is the folder of landed tables (``<base>/call_lines.parquet`` ...).
-Set ``spark.checkpoint.dir`` on the cluster; ``--checkpoint-dir`` is only
+A monthly run that was stopped goes on where it ended.  Master, partitions and memory
+are those of ``spark-submit``.  Set ``spark.checkpoint.dir`` on the cluster; ``--checkpoint-dir`` is only
 used when the session has none.
 """
 
@@ -16,14 +18,14 @@ from __future__ import annotations
 
 import argparse
 
-from callweave.plans import exports, ingest, reports, restart
-from callweave.session import build_session, ensure_checkpoint_dir
+from callweave.plans import exports, ingest, network_jobs, reports, restart
+from callweave.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="callweave")
     parser.add_argument("job", choices=["district-report", "monthly-reports", "district-reports",
-                                        "ingest", "clean-exports", "mobility"])
+                                        "ingest", "clean-exports", "mobility", "contact-network"])
     parser.add_argument("--base", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--month", default="0604")
@@ -34,8 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint-dir", default=None)
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master) if args.master else build_session()
-    ensure_checkpoint_dir(spark, args.checkpoint_dir)
+    spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
     out = args.out.rstrip("/")
     if args.job == "district-report":
         reports.write_district_report(spark, args.base, out, args.month, args.district,
@@ -50,9 +51,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "clean-exports":
         cleaned = exports.clean_edge_exports(spark, args.base)
         exports.write_clean_edge_exports(cleaned, f"{out}/cleaned")
-        exports.write_undirected_exports(exports.undirected_export_edges(spark, args.base),
-                                         f"{out}/undirected")
-        exports.write_degree_csv(exports.degree_csv_lines(spark, args.base), f"{out}/degrees")
+        exports.write_undirected_exports(
+            exports.undirected_export_edges(spark, args.base, on_malformed="fail"),
+            f"{out}/undirected")
+        exports.write_degree_csv(
+            exports.degree_csv_lines(spark, args.base, on_malformed="fail"), f"{out}/degrees")
     elif args.job == "mobility":
         exports.write_by_month_and_product(exports.consolidate_mobility_products(spark, args.base),
                                            f"{out}/modal")
@@ -60,6 +63,8 @@ def main(argv: list[str] | None = None) -> None:
                                            f"{out}/cog_trimmed")
         sinks_out = exports.strip_mobility_parentheses(spark, args.base)
         sinks_out.write.mode("overwrite").parquet(f"{out}/stripped")
+    elif args.job == "contact-network":
+        network_jobs.write_contact_network(network_jobs.contact_network(spark, args.base), out)
 
 
 if __name__ == "__main__":

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from callweave.operators import geography as geo
 from callweave.operators import network as net
 from callweave.sources import records as rec
+from callweave.sources import sinks
 from callweave.sources import tables as tab
 
 DEFAULT_MONTH = "0604"
@@ -73,6 +74,11 @@ def contact_network(spark: SparkSession, base: str) -> DataFrame:
     return network(spark, base)
 
 
+def write_contact_network(edges: DataFrame, out_root: str) -> None:
+    """The network as a table partitioned by month; a rerun replaces the months it writes."""
+    sinks.write_table(edges, out_root, ["month"])
+
+
 def network_pair_profile(spark: SparkSession, base: str) -> DataFrame:
     return net.pair_profile(unordered_pairs(spark, base))
 

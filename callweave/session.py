@@ -22,22 +22,35 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+# Fixed when a session starts.  Checkpoints are deleted once nothing refers to them.
+STARTUP_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None, driver_memory: str | None = None,
                   app_name: str = "callweave") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    builder = builder.config("spark.driver.memory", "16g")
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    What is not given here stays as it was submitted: the master, the number of
+    shuffle partitions, memory, and every setting that the submission names.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    given = {"spark.master": master, "spark.driver.memory": driver_memory,
+             "spark.sql.shuffle.partitions": shuffle_partitions}
+    for key, value in {**STARTUP_CONF, **given}.items():
+        if value is not None:
+            builder = builder.config(key, str(value))
     spark = builder.getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_CONF.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark, checkpoint_dir)
     return spark

@@ -15,7 +15,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", shuffle_partitions=8,
+    session = build_session("local[*]", shuffle_partitions=8, driver_memory="16g",
                             checkpoint_dir=str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 

@@ -41,7 +41,8 @@ def test_cleaned_exports_one_output_per_file(spark, data_dir, tmp_path):
     exports.write_clean_edge_exports(cleaned, str(tmp_path / "cleaned"))
     written = spark.read.text(str(tmp_path / "cleaned"))
     files = cleaned.select("file_name").distinct().count()
-    assert written.select("output").distinct().count() == files
+    assert written.select("cleaned").distinct().count() == files
+    assert all(f.name.startswith("cleaned=") for f in (tmp_path / "cleaned").iterdir() if f.is_dir())
     assert written.count() == cleaned.count()
 
 
