@@ -31,20 +31,25 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--month", default="0604")
     parser.add_argument("--district", default="Mukora")
     parser.add_argument("--quarantine", default=None,
-                        help="write short call lines here instead of failing")
+                        help="write call and home lines that are too short here instead of failing")
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None)
     args = parser.parse_args(argv)
 
     spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
     out = args.out.rstrip("/")
+    on_malformed = "fail"
+    if args.quarantine and args.job in ("monthly-reports", "district-reports", "contact-network"):
+        network_jobs.quarantine(spark, args.base, args.quarantine)
+        on_malformed = "drop"
     if args.job == "district-report":
         reports.write_district_report(spark, args.base, out, args.month, args.district,
                                       quarantine_path=args.quarantine)
     elif args.job == "monthly-reports":
-        restart.run_monthly_reports(spark, args.base, out, args.district)
+        restart.run_monthly_reports(spark, args.base, out, args.district,
+                                    on_malformed=on_malformed)
     elif args.job == "district-reports":
-        reports.write_per_district_reports(spark, args.base, out)
+        reports.write_per_district_reports(spark, args.base, out, on_malformed)
     elif args.job == "ingest":
         ingest.ingest_calls(spark, args.base, f"{out}/calls", f"{out}/call_quarantine")
         ingest.ingest_homes(spark, args.base, f"{out}/homes", f"{out}/home_quarantine")
@@ -64,7 +69,8 @@ def main(argv: list[str] | None = None) -> None:
         sinks_out = exports.strip_mobility_parentheses(spark, args.base)
         sinks_out.write.mode("overwrite").parquet(f"{out}/stripped")
     elif args.job == "contact-network":
-        network_jobs.write_contact_network(network_jobs.contact_network(spark, args.base), out)
+        network_jobs.write_contact_network(
+            network_jobs.network(spark, args.base, on_malformed), out)
 
 
 if __name__ == "__main__":

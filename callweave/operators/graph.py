@@ -21,14 +21,14 @@ How it runs:
 
 * Parallel edges collapse into a transition table ``(group, src, dst, w)``,
   hash-partitioned by ``(group, src)`` and checkpointed once, so no round
-  shuffles it again.  A source with very many targets is split into
-  buckets by a hash of the target and its frontier row is copied to each
-  bucket, so a bulk sender never loads one task with its whole fan-out.
+  shuffles it again.  Sources with very many targets (bulk senders) have a
+  table of their own, in buckets by a hash of the target, and only their
+  frontier rows are copied to the buckets.
 * Only the *frontier* (vertices whose last delta exceeds ``tol``) is sent
-  each round.  It is joined to the transition table (adaptive execution
-  broadcasts it once it is small) and summed per target with map-side
-  partial aggregation, so a target called by millions is combined before
-  the shuffle.
+  each round.  It is joined to the transition table and summed per target
+  with map-side partial aggregation, so a target called by millions is
+  combined before the shuffle.
+* The number of partitions follows from the number of transition rows.
 * Each round's deltas are a reliable checkpoint under the shared folder
   ``spark.checkpoint.dir``; lineage never grows and a lost executor only
   repeats one round.  The checkpoint keeps the (group, vertex) hash
@@ -40,9 +40,11 @@ How it runs:
 
 from __future__ import annotations
 
+import math
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callweave.session import ensure_checkpoint_dir
@@ -51,86 +53,91 @@ DEFAULT_TOL = 1e-4
 DEFAULT_RESET = 0.15
 # A source with more distinct targets than this is split over several tasks.
 ROWS_PER_SOURCE_BUCKET = 200_000
-
-
-def transition_table(edges: DataFrame, group_cols: list[str],
-                     rows_per_bucket: int = ROWS_PER_SOURCE_BUCKET) -> DataFrame:
-    """``group..., src, dst, w, buckets, bucket``: share of src's rows going to dst.
-
-    A source with more than ``rows_per_bucket`` targets (a bulk sender) has
-    its rows spread over ``buckets`` buckets by a hash of the target, so no
-    single task holds all of them; ``bucket`` is 0 for every other source.
-    """
-    g = list(group_cols)
-    counted = edges.groupBy(*g, "src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    out = (counted.groupBy(*g, "src")
-           .agg(F.sum("n").alias("out_n"), F.count(F.lit(1)).alias("fanout")))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(rows_per_bucket))).cast("int")
-    return (counted.join(out, g + ["src"], "inner")
-            .select(*g, "src", "dst", (F.col("n") / F.col("out_n")).alias("w"),
-                    buckets.alias("buckets"))
-            .withColumn("bucket", F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int")))
+# Transition rows of one partition of the loop; the session's setting is the least number.
+ROWS_PER_PARTITION = 4_000_000
+# Into how many parts a hot source's rows are dealt while they are told from the others.
+SALTS = 64
 
 
 @contextmanager
-def _fixed_partitioning(spark: SparkSession):
-    """Run the loop with adaptive execution off, then restore the setting.
+def _fixed_partitioning(spark: SparkSession, partitions: int | None = None):
+    """Run the loop with adaptive execution off, then restore the settings.
 
     The loop fixes its own partitioning (frontier and transition rows share
     one hash partitioning), so runtime re-planning has nothing to improve and
-    would only add planning work to each of the many small rounds.
+    would only add planning work to each of the many small rounds.  Jobs that
+    run at the same time should have a session of their own.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    wanted = {"spark.sql.adaptive.enabled": "false"}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
+@dataclass
 class Transitions:
     """The transition rows of a PageRank run, laid out for the rounds."""
 
-    def __init__(self, trans: DataFrame, hot: DataFrame | None, key: list[str],
-                 group_cols: list[str]):
-        self.trans, self.hot, self.key, self.group_cols = trans, hot, key, group_cols
+    counted: DataFrame  # group..., src, dst, n: all rows, as counted
+    light: DataFrame  # group..., src, dst, w: placed by source
+    hot: DataFrame | None  # group..., src, buckets: the hot sources
+    heavy: DataFrame | None  # group..., src, bucket, dst, w: their rows, placed by bucket
+    group_cols: list[str]
+    partitions: int
 
 
 def prepare_transitions(edges: DataFrame, group_cols: list[str],
                         rows_per_bucket: int = ROWS_PER_SOURCE_BUCKET) -> Transitions:
-    """Build the transition table and lay it out for the rounds.
-
-    The table is built with the session's settings (adaptive execution
-    splits skewed joins upstream) and then written once, hash-partitioned and sorted by its join key, so its
-    partitioning survives the checkpoint and no round re-shuffles or
-    re-sorts it.  Without hot sources the rows sit with their source's
-    frontier row; with them, rows are placed by (source, bucket) and a hot
-    source's frontier row goes to each of its buckets.
+    """Count parallel edges and lay their shares out for the rounds.
+
+    Sources with more than ``rows_per_bucket`` targets are found first, and
+    told from the others by a salted join, so that no task has all rows of one.
     """
     spark = edges.sparkSession
     g = list(group_cols)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sizes = Observation("pagerank_transition_rows")
-    built = (transition_table(edges, g, rows_per_bucket)
-             .observe(sizes, F.count_if(F.col("buckets") > 1).alias("hot_rows"))
-             .checkpoint())
-    split = sizes.get["hot_rows"] > 0
-    hot = None
-    with _fixed_partitioning(spark):
-        if split:
-            hot = (built.where(F.col("buckets") > 1).select(*g, "src", "buckets").distinct()
-                   .repartition(parts, *g, "src").checkpoint())
-        key = g + ["src", "bucket"] if split else g + ["src"]
-        trans = (built.drop("buckets").repartition(parts, *key)
-                 .sortWithinPartitions(*key).checkpoint())
-    return Transitions(trans, hot, key, g)
+    counted = (edges.groupBy(*g, "src", "dst").agg(F.count(F.lit(1)).alias("n"))
+               .observe(sizes, F.count(F.lit(1)).alias("rows")).checkpoint())
+    hot = (counted.groupBy(*g, "src")
+           .agg(F.sum("n").alias("out_n"), F.count(F.lit(1)).alias("targets"))
+           .where(F.col("targets") > rows_per_bucket)
+           .withColumn("buckets", F.ceil(F.col("targets") / rows_per_bucket).cast("int"))
+           .drop("targets").checkpoint())
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     math.ceil(sizes.get["rows"] / ROWS_PER_PARTITION))
+    rest, heavy = counted, None
+    if hot.isEmpty():
+        hot = None
+    else:
+        salted = hot.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        marked = (counted.withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(SALTS)).cast("int"))
+                  .join(salted, [*g, "src", "salt"], "left").checkpoint())
+        rest = marked.where("buckets IS NULL")
+        heavy = marked.where("buckets IS NOT NULL").select(
+            *g, "src", F.pmod(F.xxhash64("dst"), "buckets").cast("int").alias("bucket"), "dst",
+            (F.col("n") / F.col("out_n")).alias("w"))
+    with _fixed_partitioning(spark, partitions):
+        share = F.col("n") / F.sum("n").over(Window.partitionBy(*g, "src"))
+        light = (rest.select(*g, "src", "dst", "n").repartition(partitions, *g, "src")
+                 .select(*g, "src", "dst", share.alias("w")).checkpoint())
+        if heavy is not None:
+            hot = hot.drop("out_n").repartition(partitions, *g, "src").checkpoint()
+            heavy = (heavy.repartition(partitions, *g, "src", "bucket")
+                     .sortWithinPartitions(*g, "src", "bucket").checkpoint())
+    return Transitions(counted, light, hot, heavy, g, partitions)
 
 
 def start_deltas(t: Transitions, reset: float = DEFAULT_RESET) -> DataFrame:
     """``reset`` for every vertex; the distinct already partitions by vertex."""
-    g = t.group_cols
-    vertices = t.trans.select(*g, F.explode(F.array("src", "dst")).alias("dst")).distinct()
+    vertices = t.counted.select(*t.group_cols,
+                                F.explode(F.array("src", "dst")).alias("dst")).distinct()
     return vertices.withColumn("delta", F.lit(float(reset))).checkpoint()
 
 
@@ -138,16 +145,18 @@ def next_deltas(delta: DataFrame, t: Transitions, tol: float = DEFAULT_TOL,
                 reset: float = DEFAULT_RESET) -> DataFrame:
     """One round: deltas above ``tol`` pass ``(1 - reset)`` of themselves along."""
     g = t.group_cols
+    passed = (F.col("delta") * F.col("w")).alias("passed")
     frontier = (delta.where(F.col("delta") > F.lit(float(tol)))
                 .select(*g, F.col("dst").alias("src"), "delta"))
+    messages = frontier.join(t.light, [*g, "src"]).select(*g, "dst", passed)
     if t.hot is not None:
-        # Same partitioning as the frontier: a local join, no shuffle.
-        frontier = (frontier.join(t.hot, g + ["src"], "left")
-                    .select(*g, "src", "delta", F.explode(F.sequence(
-                        F.lit(0), F.coalesce("buckets", F.lit(1)) - 1)).alias("bucket")))
-    return (frontier.join(t.trans, t.key, "inner")
-            .groupBy(*g, "dst")
-            .agg((F.sum(F.col("delta") * F.col("w")) * F.lit(1.0 - float(reset))).alias("delta")))
+        # The hot sources are placed as the frontier is: only their copies move.
+        copies = frontier.join(t.hot, [*g, "src"]).select(
+            *g, "src", "delta", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"))
+        messages = messages.union(
+            copies.join(t.heavy, [*g, "src", "bucket"]).select(*g, "dst", passed))
+    return (messages.groupBy(*g, "dst")
+            .agg((F.sum("passed") * F.lit(1.0 - float(reset))).alias("delta")))
 
 
 def pagerank(edges: DataFrame, group_cols: list[str] | None = None,
@@ -167,7 +176,7 @@ def pagerank(edges: DataFrame, group_cols: list[str] | None = None,
     # on (group, vertex): the frontier of the next round is already placed
     # where its transition rows are, so a round shuffles only its messages.
     t = prepare_transitions(edges, g, rows_per_bucket)
-    with _fixed_partitioning(spark):
+    with _fixed_partitioning(spark, t.partitions):
         delta = start_deltas(t, reset)
         history = [delta]
         active = 1 if reset > tol else 0
@@ -215,7 +224,8 @@ def mean_neighbor_pagerank(edges: DataFrame, ranks: DataFrame,
                            group_cols: list[str] | None = None) -> DataFrame:
     """Mean rank of the sources of each vertex's incoming rows (rows weigh)."""
     g = list(group_cols or [])
-    src_rank = ranks.select(*g, F.col("id").alias("src"), "pagerank")
+    # With a shuffle of its own on either side, the join can split a hot source.
+    src_rank = ranks.select(*g, F.col("id").alias("src"), "pagerank").hint("rebalance")
     return (edges.select(*g, "src", "dst").join(src_rank, g + ["src"], "inner")
             .groupBy(*g, F.col("dst").alias("id"))
             .agg(F.avg("pagerank").alias("mean_neighbor_pagerank")))

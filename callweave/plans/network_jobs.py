@@ -25,27 +25,38 @@ DEFAULT_PROVINCE = "Centre"
 
 # ------------------------------------------------------------------ inputs
 
-def valid_calls(spark: SparkSession, base: str) -> DataFrame:
+def valid_calls(spark: SparkSession, base: str, on_malformed: str = "drop") -> DataFrame:
     """``month, src, dst`` of every call line with at least four fields."""
-    return rec.calls(tab.read_calls(spark, base), on_malformed="drop")
+    return rec.calls(tab.read_calls(spark, base), on_malformed)
 
 
-def home_locations(spark: SparkSession, base: str) -> DataFrame:
+def home_locations(spark: SparkSession, base: str, on_malformed: str = "drop") -> DataFrame:
     """Distinct monthly homes of lines with at least four fields."""
-    return rec.parse_home_locations(tab.read_homes(spark, base), on_malformed="drop")
+    return rec.parse_home_locations(tab.read_homes(spark, base), on_malformed)
+
+
+def quarantine(spark: SparkSession, base: str, path: str, month: str | None = None) -> None:
+    """Write the call lines that are too short to ``path``, such home lines to ``path_homes``."""
+    wanted = F.lit(True) if month is None else F.col("month") == month
+    sinks.write_table(rec.rejected_call_lines(tab.read_calls(spark, base).where(wanted)), path)
+    sinks.write_table(rec.rejected_location_lines(tab.read_homes(spark, base).where(wanted)),
+                      f"{path.rstrip('/')}_homes")
 
 
 def unordered_pairs(spark: SparkSession, base: str) -> DataFrame:
     return net.unordered_pair_counts(valid_calls(spark, base))
 
 
-def forward_edges(spark: SparkSession, base: str) -> DataFrame:
-    return net.forward_located_edges(unordered_pairs(spark, base), home_locations(spark, base))
+def forward_edges(spark: SparkSession, base: str, on_malformed: str = "drop") -> DataFrame:
+    """Located edges, once each; ``on_malformed='fail'`` stops at a line that is too short."""
+    return net.forward_located_edges(
+        net.unordered_pair_counts(valid_calls(spark, base, on_malformed)),
+        home_locations(spark, base, on_malformed))
 
 
-def network(spark: SparkSession, base: str) -> DataFrame:
+def network(spark: SparkSession, base: str, on_malformed: str = "drop") -> DataFrame:
     """The doubled, located contact network of every month."""
-    return net.contact_network(forward_edges(spark, base))
+    return net.contact_network(forward_edges(spark, base, on_malformed))
 
 
 # ------------------------------------------------------------ call counts

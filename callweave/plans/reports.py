@@ -61,7 +61,7 @@ def mean_neighbor_pagerank(spark: SparkSession, base: str, month: str = nj.DEFAU
                            district: str = nj.DEFAULT_DISTRICT) -> DataFrame:
     """Mean rank of the sources of each subscriber's incoming network rows."""
     edges = (geo.touching_district(nj.forward_edges(spark, base), district)
-             .where(F.col("month") == F.lit(month)).select("month", "src", "dst"))
+             .where(F.col("month") == F.lit(month)).select("month", "src", "dst").checkpoint())
     ranks = gr.pagerank(edges, ["month"])
     return gr.mean_neighbor_pagerank(edges, ranks, ["month"]).select("id", "mean_neighbor_pagerank")
 
@@ -81,11 +81,13 @@ def per_district_internal_scores(spark: SparkSession, base: str) -> DataFrame:
                    ["month", "district"]).select("month", "district", *SCORE_COLUMNS)
 
 
-def per_district_internal_edges(spark: SparkSession, base: str,
-                                forward_only: bool = False) -> DataFrame:
+def per_district_internal_edges(spark: SparkSession, base: str, forward_only: bool = False,
+                                on_malformed: str = "drop") -> DataFrame:
     """Rows with both ends at home in the same listed district, per month."""
     districts = rec.district_list(tab.read_districts(spark, base))
-    rows = nj.forward_edges(spark, base) if forward_only else nj.network(spark, base)
+    rows = nj.forward_edges(spark, base, on_malformed)
+    if not forward_only:
+        rows = net.contact_network(rows)
     inside = (geo.same_district(rows)
               .withColumn("district", F.col("src_district"))
               .join(districts, "district", "left_semi"))
@@ -135,18 +137,18 @@ def write_district_report(spark: SparkSession, base: str, out_root: str,
     """Run the flagship job for one month and write its three outputs.
 
     Outputs go to ``<out_root>/<month>/{scores,mean_incoming_calls,edge_list}``
-    and replace the month's earlier outputs.  Call lines with fewer than four
-    fields stop the job (quoting the line) unless ``on_malformed='drop'``;
-    with ``quarantine_path`` the rejected lines are also written there.
+    and replace the month's earlier outputs.  Call and home lines with fewer
+    than four fields stop the job (quoting the line) unless ``on_malformed='drop'``;
+    with ``quarantine_path`` they are written there instead (``nj.quarantine``).
     Returns the scores.
     """
     lines = tab.read_calls(spark, base).where(F.col("month") == F.lit(month))
     if quarantine_path:
-        sinks.write_table(rec.rejected_call_lines(lines), quarantine_path)
+        nj.quarantine(spark, base, quarantine_path, month)
         on_malformed = "drop"
     calls = rec.calls(lines, on_malformed=on_malformed)
     homes = rec.parse_home_locations(
-        tab.read_homes(spark, base).where(F.col("month") == F.lit(month)), on_malformed="drop")
+        tab.read_homes(spark, base).where(F.col("month") == F.lit(month)), on_malformed)
     forward = (geo.touching_district(
         net.forward_located_edges(net.unordered_pair_counts(calls), homes), district)
         .checkpoint())
@@ -187,18 +189,24 @@ def write_monthly_reports(spark: SparkSession, base: str, out_root: str,
     return scores.select("month", *SCORE_COLUMNS)
 
 
-def write_per_district_reports(spark: SparkSession, base: str, out_root: str) -> DataFrame:
-    """Scores, averages and edge lists per month and listed district."""
-    forward = per_district_internal_edges(spark, base, forward_only=True).checkpoint()
+def write_per_district_reports(spark: SparkSession, base: str, out_root: str,
+                               on_malformed: str = "fail") -> DataFrame:
+    """Scores, averages and edge lists per month and listed district.
+
+    A month's earlier output is replaced in full: a district that no longer
+    has calls of its own leaves nothing behind.
+    """
+    forward = per_district_internal_edges(spark, base, forward_only=True,
+                                          on_malformed=on_malformed).checkpoint()
     scores = rank_edges(forward, ["month", "district"]).checkpoint()
     root = out_root.rstrip("/")
     parts = ["month", "district"]
-    sinks.write_tuples(sinks.score_lines(scores.select(*parts, "id", "pagerank"), "pagerank"),
-                       f"{root}/scores", parts)
-    sinks.write_tuples(sinks.score_lines(
-        scores.select(*parts, "id", "mean_incoming_calls")
-        .where(F.col("mean_incoming_calls").isNotNull()), "mean_incoming_calls"),
-        f"{root}/mean_incoming_calls", parts)
-    sinks.write_tuples(sinks.edge_lines(net.doubled(forward.select(*parts, "src", "dst"))),
-                       f"{root}/edge_list", parts)
+    means = scores.select(*parts, "id", "mean_incoming_calls").where(
+        F.col("mean_incoming_calls").isNotNull())
+    sinks.write_tuples_by_month(sinks.score_lines(scores.select(*parts, "id", "pagerank"),
+                                                  "pagerank"), f"{root}/scores", ["district"])
+    sinks.write_tuples_by_month(sinks.score_lines(means, "mean_incoming_calls"),
+                                f"{root}/mean_incoming_calls", ["district"])
+    sinks.write_tuples_by_month(sinks.edge_lines(net.doubled(forward.select(*parts, "src", "dst"))),
+                                f"{root}/edge_list", ["district"])
     return scores.select(*parts, *SCORE_COLUMNS)

@@ -5,8 +5,7 @@ root, and a ledger ``<root>/_complete`` records each month once its
 outputs are committed.  A run:
 
 1. reads the ledger and skips months already complete;
-2. ranks all remaining months together (one PageRank over every pending
-   month, chunked by ``months_per_run`` when asked);
+2. ranks the remaining months, ``months_per_run`` of them together;
 3. writes scores, mean incoming calls and edge lists with dynamic partition
    overwrite, so a month that was interrupted while writing is replaced in
    full and never appended to;
@@ -32,6 +31,7 @@ from callweave.session import scratch_dir
 from callweave.sources import sinks
 from callweave.sources import tables as tab
 
+MONTHS_PER_RUN = 6
 LEDGER = StructType([StructField("month", StringType())])
 SCORE_TABLE = StructType([
     StructField("id", StringType()), StructField("pagerank", DoubleType()),
@@ -48,16 +48,15 @@ def completed_months(spark: SparkSession, out_root: str) -> set[str]:
 
 def run_monthly_reports(spark: SparkSession, base: str, out_root: str,
                         district: str = nj.DEFAULT_DISTRICT,
-                        months_per_run: int | None = None,
+                        months_per_run: int = MONTHS_PER_RUN, on_malformed: str = "fail",
                         after_chunk: Callable[[list[str]], None] | None = None) -> None:
     """Bring every month of the call table to a complete, written report."""
     root = out_root.rstrip("/")
     months = sorted(r.month for r in tab.read_calls(spark, base).select("month").distinct().collect())
     pending = [m for m in months if m not in completed_months(spark, root)]
-    step = months_per_run or max(len(pending), 1)
-    forward_all = nj.forward_edges(spark, base)
-    for i in range(0, len(pending), step):
-        chunk = pending[i:i + step]
+    forward_all = nj.forward_edges(spark, base, on_malformed)
+    for i in range(0, len(pending), months_per_run):
+        chunk = pending[i:i + months_per_run]
         forward = (geo.touching_district(forward_all.where(F.col("month").isin(chunk)), district)
                    .checkpoint())
         scores = reports.rank_edges(forward, ["month"]).checkpoint()
@@ -91,5 +90,5 @@ def monthly_reports_restart(spark: SparkSession, base: str,
                             out_root: str | None = None) -> DataFrame:
     """Run (or resume) the monthly reports and return the written scores."""
     root = out_root or scratch_dir(spark, "monthly-reports")
-    run_monthly_reports(spark, base, root)
+    run_monthly_reports(spark, base, root, on_malformed="drop")
     return read_monthly_scores(spark, root)

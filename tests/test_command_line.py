@@ -15,7 +15,8 @@ def test_contact_network_is_written_by_month(spark, data_dir, tmp_path):
     base, out = f"{data_dir}/sf0.001", tmp_path / "network"
     for _ in range(2):  # a rerun leaves one copy
         command_line.main(["contact-network", "--base", base, "--out", str(out),
-                           "--checkpoint-dir", str(tmp_path)])
+                           "--checkpoint-dir", str(tmp_path),
+                           "--quarantine", str(tmp_path / "short")])
     written = spark.read.option("recursiveFileLookup", False).parquet(str(out))
     network = network_jobs.contact_network(spark, base)
     assert written.count() == network.count()
@@ -23,6 +24,12 @@ def test_contact_network_is_written_by_month(spark, data_dir, tmp_path):
     assert {f.name for f in out.iterdir() if f.is_dir()} == {f"month={m}" for m in months}
 
 
+@pytest.mark.parametrize("job", ["contact-network", "district-reports", "monthly-reports"])
+def test_jobs_fail_at_a_short_line(spark, data_dir, tmp_path, job):
+    with pytest.raises(Exception, match="malformed"):
+        command_line.main([job, "--base", f"{data_dir}/sf0.001", "--out", str(tmp_path / "out")])
+
+
 def test_preview_is_part_of_the_network(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     preview = network_jobs.network_preview(spark, base)

@@ -166,6 +166,15 @@ def test_split_hot_sources_give_the_same_ranks(network):
         assert split[k] == pytest.approx(plain[k], abs=1e-12)
 
 
+def test_a_hot_source_is_spread_over_tasks(spark):
+    edges = spark.range(4000).select(F.lit("bulk").alias("src"), F.col("id").cast("string").alias("dst"))
+    edges = edges.union(edges.select("dst", "src").limit(50))
+    t = gr.prepare_transitions(edges, [], rows_per_bucket=100)
+    sizes = [r["count"] for r in t.heavy.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+    assert t.light.where("src = 'bulk'").count() == 0
+
+
 def test_round_guard_raises(network):
     f5 = geo.touching_district(network, "Metro")
     with pytest.raises(RuntimeError, match="did not converge"):

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from callweave.plans import exports, migration_model, network_jobs, reports
+from callweave.sources import sinks
 
 
 def read_tuples(spark, path):
@@ -49,8 +50,30 @@ def test_cleaned_exports_one_output_per_file(spark, data_dir, tmp_path):
 def test_model_scores_held_out_months(spark, data_dir, tmp_path):
     scored = migration_model.migration_propensity_model(
         spark, f"{data_dir}/sf0.01", model_dir=str(tmp_path / "model")).cache()
-    assert {r.split for r in scored.select("split").distinct().collect()} == {"train", "test"}
+    assert {r.split for r in scored.select("split").distinct().collect()} == {
+        "train", "test", "next"}
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
-    assert scored.where(F.col("label").isNull()).count() == 0
-    auc = migration_model.held_out_auc(scored)
-    assert 0.0 <= auc <= 1.0
+    assert scored.where(F.col("label").isNull() != (F.col("split") == "next")).count() == 0
+    coming = scored.where("split = 'next'")
+    assert {r.month for r in coming.select("month").distinct().collect()} == {"0701"}
+    surveyed = scored.where("split <> 'next'").select("subscriber").distinct()
+    assert coming.join(surveyed, "subscriber", "left_anti").count() > 0
+
+
+def test_rerun_leaves_no_vanished_district(spark, tmp_path):
+    lines = spark.createDataFrame([("0601", "Lake", "(a,b)"), ("0601", "Hill", "(c,d)"),
+                                   ("0602", "Lake", "(e,f)")], "month string, district string, line string")
+    out = tmp_path / "edges"
+    sinks.write_tuples_by_month(lines, str(out), ["district"])
+    sinks.write_tuples_by_month(lines.where("month = '0601' AND district = 'Hill'"), str(out),
+                                ["district"])
+    assert ({str(f.relative_to(out)) for f in out.glob("month=*/district=*")}
+            == {"month=0601/district=Hill", "month=0602/district=Lake"})
+
+
+def test_held_out_auc_counts_test_rows_only(spark):
+    # Made up: of four pairs of a mover and a stayer, three are in the right order.
+    scored = spark.createDataFrame(
+        [(1.0, 0.9, "test"), (1.0, 0.4, "test"), (0.0, 0.5, "test"), (0.0, 0.1, "test"),
+         (0.0, 1.0, "train"), (None, 0.7, "next")], "label double, probability double, split string")
+    assert abs(migration_model.held_out_auc(scored) - 0.75) < 1e-9
