@@ -7,8 +7,11 @@
     python -m callweave clean-exports    --base DIR --out DIR
     python -m callweave mobility         --base DIR --out DIR
     python -m callweave contact-network  --base DIR --out DIR
+    python -m callweave home-files       --base DIR --out DIR
+    python -m callweave text-study       --base DIR --out DIR [--district Mukora]
 
-``--base`` is the folder of landed tables (``<base>/call_lines.parquet`` ...).
+``text-study`` reads text files, ``<base>/calls/<month>/*`` and ``<base>/homes/<month>/*``.  For the
+others ``--base`` is the folder of landed tables (``<base>/call_lines.parquet`` ...).
 A monthly run that was stopped goes on where it ended.  Master, partitions and memory
 are those of ``spark-submit``.  Set ``spark.checkpoint.dir`` on the cluster; ``--checkpoint-dir`` is only
 used when the session has none.
@@ -18,14 +21,15 @@ from __future__ import annotations
 
 import argparse
 
-from callweave.plans import exports, ingest, network_jobs, reports, restart
+from callweave.plans import exports, ingest, moves, network_jobs, reports, restart, text_study
 from callweave.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="callweave")
     parser.add_argument("job", choices=["district-report", "monthly-reports", "district-reports",
-                                        "ingest", "clean-exports", "mobility", "contact-network"])
+                                        "ingest", "clean-exports", "mobility", "contact-network",
+                                        "home-files", "text-study"])
     parser.add_argument("--base", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--month", default="0604")
@@ -71,6 +75,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "contact-network":
         network_jobs.write_contact_network(
             network_jobs.network(spark, args.base, on_malformed), out)
+    elif args.job == "home-files":
+        moves.write_home_lines(moves.home_locations_from_calls(spark, args.base), out)
+    elif args.job == "text-study":
+        text_study.write_text_study(spark, [f"{args.base}/calls/*"], [f"{args.base}/homes/*"], out,
+                                    args.district)
 
 
 if __name__ == "__main__":

@@ -400,7 +400,101 @@ SELECT c.month, c.id, count(*) AS located_contacts, sum(a.capital_home)::BIGINT
 FROM contacts c JOIN at_capital a ON a.month = c.month AND a.id = c.contact
 GROUP BY c.month, c.id"""
 
+RECIPROCITY_BY_DISTRICT = BASE + """
+, pairs AS (
+  SELECT month, least(src, dst) AS a, greatest(src, dst) AS b, count(*) = 2 AS reciprocal
+  FROM pair_counts WHERE src <> dst GROUP BY month, least(src, dst), greatest(src, dst)
+), located AS (
+  SELECT * FROM pairs WHERE (month, a) IN (SELECT (month, id) FROM homes)
+                        AND (month, b) IN (SELECT (month, id) FROM homes)
+), placed AS (
+  SELECT p.*, h.district FROM located p JOIN homes h ON h.month = p.month AND h.id = p.a
+  UNION
+  SELECT p.*, h.district FROM located p JOIN homes h ON h.month = p.month AND h.id = p.b
+)
+SELECT month, district, count(*) AS pairs, count(*) FILTER (reciprocal) AS reciprocal_pairs,
+       count(*) FILTER (reciprocal) / count(*) AS reciprocal_share
+FROM placed GROUP BY month, district"""
+
+_MONTH_BEFORE = "strftime(strptime('20' || m.month || '01', '%Y%m%d') - INTERVAL 1 MONTH, '%y%m')"
+
+MOVER_CONTACT_TURNOVER = BASE + ", moves AS (" + HOME_DISTRICT_MOVES + f"""
+), steps AS (SELECT m.*, {_MONTH_BEFORE} AS prev FROM moves m
+), contacts AS (
+  SELECT month, caller AS id, callee AS contact FROM calls WHERE caller <> callee
+  UNION
+  SELECT month, callee, caller FROM calls WHERE caller <> callee
+), placed AS (
+  SELECT DISTINCT c.*, h.district FROM contacts c
+  JOIN homes h ON h.month = c.month AND h.id = c.contact
+)
+SELECT month, id, from_district, to_district,
+  (SELECT count(*) FROM contacts c WHERE c.month = prev AND c.id = s.id) AS contacts_before,
+  (SELECT count(*) FROM contacts c WHERE c.month = s.month AND c.id = s.id) AS contacts_after,
+  (SELECT count(*) FROM contacts c JOIN contacts d ON d.id = c.id AND d.contact = c.contact
+   WHERE c.month = prev AND d.month = s.month AND c.id = s.id) AS contacts_kept,
+  (SELECT count(*) FROM placed c
+   WHERE c.month = prev AND c.id = s.id AND district = from_district) AS origin_before,
+  (SELECT count(*) FROM placed c
+   WHERE c.month = prev AND c.id = s.id AND district = to_district) AS destination_before,
+  (SELECT count(*) FROM placed c
+   WHERE c.month = s.month AND c.id = s.id AND district = from_district) AS origin_after,
+  (SELECT count(*) FROM placed c
+   WHERE c.month = s.month AND c.id = s.id AND district = to_district) AS destination_after
+FROM steps s"""
+
+DISTRICT_MIGRATION_FLOWS = ("WITH ranks AS (" + CONTACT_PAGERANK + "), moves AS ("
+                            + HOME_DISTRICT_MOVES + f"""
+), answered AS (SELECT * FROM migration_labels WHERE status IS NOT NULL
+), latest AS (
+  SELECT subscriber, month, min(status) AS status FROM answered a
+  WHERE surveyed_at = (SELECT max(surveyed_at) FROM answered b
+                       WHERE b.subscriber = a.subscriber AND b.month = a.month)
+  GROUP BY subscriber, month HAVING min(status) = max(status)
+)
+SELECT m.month, from_district, to_district, count(*) AS movers, count(pagerank) AS ranked_movers,
+       coalesce(sum(pagerank), 0) AS weighted_flow
+FROM moves m
+JOIN latest l ON l.month = m.month AND l.subscriber = m.id AND l.status <> 'stayed'
+LEFT JOIN ranks r ON r.id = m.id AND r.month = {_MONTH_BEFORE}
+GROUP BY m.month, from_district, to_district""")
+
+PAGERANK_STABILITY = "WITH change AS (" + MONTHLY_PAGERANK_CHANGE + """
+), pairs AS (SELECT id, round(prev_pagerank, 9) AS p, round(pagerank, 9) AS q FROM change
+), placed AS (
+  SELECT id,
+    rank() OVER (PARTITION BY id ORDER BY p) + count(*) OVER (PARTITION BY id, p) / 2 AS x,
+    rank() OVER (PARTITION BY id ORDER BY q) + count(*) OVER (PARTITION BY id, q) / 2 AS y
+  FROM pairs
+)
+SELECT id, count(*) AS month_pairs,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round(corr(x, y), 6) END AS rank_correlation
+FROM placed GROUP BY id"""
+
+HOME_LOCATIONS_FROM_CALLS = BASE + """
+, used AS (
+  SELECT month, f[1] AS id, f[6] AS cell, count(*) AS n FROM call_f
+  WHERE len(f) >= 6 AND f[6] <> '' GROUP BY ALL
+), modal AS (
+  SELECT *, sum(n) OVER (PARTITION BY month, id) AS calls,
+         row_number() OVER (PARTITION BY month, id ORDER BY n DESC, cell) AS place FROM used
+), named AS (
+  SELECT f[2] AS cell, f[3] AS district, f[4] AS province, count(*) AS n
+  FROM home_f WHERE len(f) >= 4 GROUP BY ALL
+), places AS (
+  SELECT *, row_number() OVER (PARTITION BY cell ORDER BY n DESC, district, province) AS place
+  FROM named
+)
+SELECT m.month, m.id, m.cell AS modal_cell, p.district, p.province, m.n AS cell_calls,
+       m.calls::BIGINT AS calls
+FROM modal m LEFT JOIN places p ON p.cell = m.cell AND p.place = 1 WHERE m.place = 1"""
+
 ALL = {
+    "reciprocity_by_district": RECIPROCITY_BY_DISTRICT,
+    "mover_contact_turnover": MOVER_CONTACT_TURNOVER,
+    "district_migration_flows": DISTRICT_MIGRATION_FLOWS,
+    "pagerank_stability": PAGERANK_STABILITY,
+    "home_locations_from_calls": HOME_LOCATIONS_FROM_CALLS,
     "parse_call_lines": PARSE_CALL_LINES,
     "rejected_call_lines": REJECTED_CALL_LINES,
     "parse_home_locations": PARSE_HOME_LOCATIONS,

@@ -164,6 +164,15 @@ def write_district_report(spark: SparkSession, base: str, out_root: str,
     return scores.select(*SCORE_COLUMNS)
 
 
+def report_lines(forward: DataFrame, scores: DataFrame) -> dict[str, DataFrame]:
+    """The text of the three monthly outputs, by name: ``month`` and ``line``."""
+    means = scores.select("month", "id", "mean_incoming_calls").where(
+        F.col("mean_incoming_calls").isNotNull())
+    return {"scores": sinks.score_lines(scores.select("month", "id", "pagerank"), "pagerank"),
+            "mean_incoming_calls": sinks.score_lines(means, "mean_incoming_calls"),
+            "edge_list": sinks.edge_lines(net.doubled(forward.select("month", "src", "dst")))}
+
+
 def write_monthly_reports(spark: SparkSession, base: str, out_root: str,
                           district: str = nj.DEFAULT_DISTRICT,
                           months: list[str] | None = None) -> DataFrame:
@@ -177,15 +186,8 @@ def write_monthly_reports(spark: SparkSession, base: str, out_root: str,
         forward = forward.where(F.col("month").isin(list(months)))
     forward = geo.touching_district(forward, district).checkpoint()
     scores = rank_edges(forward, ["month"]).checkpoint()
-    root = out_root.rstrip("/")
-    sinks.write_tuples(sinks.score_lines(scores.select("month", "id", "pagerank"), "pagerank"),
-                       f"{root}/scores", ["month"])
-    sinks.write_tuples(sinks.score_lines(
-        scores.select("month", "id", "mean_incoming_calls")
-        .where(F.col("mean_incoming_calls").isNotNull()), "mean_incoming_calls"),
-        f"{root}/mean_incoming_calls", ["month"])
-    sinks.write_tuples(sinks.edge_lines(net.doubled(forward.select("month", "src", "dst"))),
-                       f"{root}/edge_list", ["month"])
+    for name, lines in report_lines(forward, scores).items():
+        sinks.write_tuples(lines, f"{out_root.rstrip('/')}/{name}", ["month"])
     return scores.select("month", *SCORE_COLUMNS)
 
 

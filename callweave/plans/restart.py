@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from callweave.operators import geography as geo
-from callweave.operators import network as net
 from callweave.plans import network_jobs as nj
 from callweave.plans import reports
 from callweave.session import scratch_dir
@@ -62,14 +61,8 @@ def run_monthly_reports(spark: SparkSession, base: str, out_root: str,
         scores = reports.rank_edges(forward, ["month"]).checkpoint()
         sinks.write_table(scores.select("month", *reports.SCORE_COLUMNS), f"{root}/score_table",
                           ["month"])
-        sinks.write_tuples(sinks.score_lines(scores.select("month", "id", "pagerank"), "pagerank"),
-                           f"{root}/scores", ["month"])
-        sinks.write_tuples(sinks.score_lines(
-            scores.select("month", "id", "mean_incoming_calls")
-            .where(F.col("mean_incoming_calls").isNotNull()), "mean_incoming_calls"),
-            f"{root}/mean_incoming_calls", ["month"])
-        sinks.write_tuples(sinks.edge_lines(net.doubled(forward.select("month", "src", "dst"))),
-                           f"{root}/edge_list", ["month"])
+        for name, lines in reports.report_lines(forward, scores).items():
+            sinks.write_tuples(lines, f"{root}/{name}", ["month"])
         spark.createDataFrame([(m,) for m in chunk], LEDGER).write.mode("append") \
             .parquet(f"{root}/_complete")
         if after_chunk:

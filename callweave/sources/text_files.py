@@ -18,8 +18,8 @@ from callweave.sources import records as rec
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """``file_name, line`` for every line of the given text files."""
-    return (spark.read.text(list(paths))
+    """``file_name, line`` for every line of the given text files, a carriage return included."""
+    return (spark.read.text(list(paths), lineSep="\n")
             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
 
 
