@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from corpus_tables import by_id, documents
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def test_score_follows_the_formula(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choices("abcde", [9, 5, 3, 2, 1], k=rng.randrange(12)))
              for _ in range(40)] + ["a b zz a b", "zz"]
-    got = scored(spark, texts, {40, 41}, order=3, frequent_share=0.0, bytes_per_group=100)
+    got = scored(spark, texts, {40, 41}, order=3, bytes_per_group=100)
     model = Counter()
     for text in texts[:40]:
         words = [*text.split(), "END"]
@@ -62,21 +63,27 @@ def test_score_follows_the_formula(spark):
 
 
 def test_chances_after_any_history_add_up():
-    counts = Counter()
-    for text in TRAINING:
-        words = language_model.tokens(text.encode())
-        counts.update([*words, *language_model.longer_grams(words, frozenset(words), 3)])
-    known = {}
-    for gram, count in counts.items():
-        after = [c for g, c in counts.items() if b" " in g and g.rpartition(b" ")[0] == gram]
-        known[gram] = (count, sum(after) or None, len(after) or None)
-    vocabulary = [g for g in counts if b" " not in g]
-    n = sum(counts[g] for g in vocabulary)
-    automaton = language_model.Automaton(known, n, len(vocabulary), 0.75)
-    for history in ([], [b"the"], [b"the", b"cat"], [b"?"], [b"dog", b"sat"], [b"a"]):
-        before = automaton.score(history)
-        chances = [10 ** (automaton.score([*history, w]) - before) for w in [*vocabulary, b"new"]]
-        assert sum(chances) == pytest.approx(1)
+    training = [text.encode() for text in TRAINING]
+    vocabulary = sorted({w for text in training for w in text.lower().split()})
+    n = sum(len(language_model.tokens(text)) for text in training)
+    for history in (b"", b"the", b"the cat", b"?", b"dog sat", b"a"):
+        tried = [history + b" " + w for w in [*vocabulary, b"new"]] + [history]
+        group = language_model.TextGroup(
+            training + tried, np.arange(len(training + tried)) >= len(training), 3)
+        automaton = language_model.Automaton(
+            group, group.count, group.followers(group.count > 0), n, len(vocabulary) + 1, 0.75)
+        # The token after the history: a word, or the end of the text that is the history.
+        after = group.starts[len(training):] + len(history.split())
+        assert sum(10 ** automaton.weights()[after]) == pytest.approx(1)
+
+
+def test_rare_words_are_predicted_by_the_words_before_them(spark):
+    rng = random.Random(6)
+    # Made-up phrases of words that are each far below a ten-thousandth of all tokens.
+    phrases = [" ".join(f"w{3 * i + k}" for k in range(3)) for i in range(20_000)]
+    texts = [" ".join(rng.choices(phrases, k=500)) for _ in range(210)]
+    got = scored(spark, texts, range(10), bytes_per_group=200_000)
+    assert all(got[i].score > got[i].base_score + 1000 for i in range(10))
 
 
 def test_known_word_order_scores_higher_than_single_words(spark):
