@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from callweave.llm.hashing import BASE, mix, word_hashes
 
-ORDER = 2
+ORDER = 3
 DISCOUNT = 0.75
 BYTES_PER_GROUP = 6_000_000
 END = np.array([BASE], np.uint64)

@@ -94,6 +94,13 @@ def test_known_word_order_scores_higher_than_single_words(spark):
     assert all(got[i].score > got[i].base_score + 10 for i in (0, 7, 14))
 
 
+def test_two_words_before_count_by_default(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice(["a is b", "c is d"]) for _ in range(30)) for _ in range(40)]
+    got, pairs = scored(spark, texts, {0, 7}), scored(spark, texts, {0, 7}, order=2)
+    assert all(got[i].score > pairs[i].score + 5 for i in (0, 7))
+
+
 def test_odd_tables(spark):
     assert scored(spark, []) == {}
     nothing_learnt = scored(spark, ["a b", None], {0, 1})
