@@ -1,4 +1,13 @@
-"""Licence texts and notices, under the names of the SPDX licence list."""
+"""Licence texts and notices, under the names of the SPDX licence list.
+
+Long texts are files in ``licence_files``; where a licence has been published in several
+wordings, such as with another postal address, ``~`` and a number follow its name.
+"""
+
+import re
+from pathlib import Path
+
+FILES = Path(__file__).parent / "licence_files"
 
 # Wordings shared by several licences.
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -67,15 +76,29 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 See the License for the specific language governing permissions and
 limitations under the License."""
 
+
+def wordings(text: str) -> list[str]:
+    """A long text as it is used: whole, or without the advice after its terms."""
+    terms, end, advice = text.partition("END OF TERMS AND CONDITIONS")
+    return [text, terms + end, terms] if advice else [text]
+
+
+def without_numbers(text: str) -> str:
+    """A text whose conditions have bullets instead of numbers."""
+    return re.sub(r"(?m)^\d\. ", "* ", text)
+
+
+BSD_TEXTS = [("BSD-2-Clause", BSD_CONDITIONS + "\n\n" + BSD_DISCLAIMER),
+             ("BSD-3-Clause", BSD_CONDITIONS + "\n\n" + BSD_ENDORSEMENT + "\n\n" + BSD_DISCLAIMER)]
 KNOWN_LICENCES = [
+    *((path.stem.partition("~")[0], text) for path in sorted(FILES.glob("*.txt"))
+      for text in wordings(path.read_text(encoding="utf-8"))),
+    *BSD_TEXTS,
+    *((name, without_numbers(text)) for name, text in BSD_TEXTS),
     ("MIT", MIT_GRANT),
-    ("MIT", "MIT License\n\n" + MIT_GRANT),
-    ("MIT", "The MIT License (MIT)\n\n" + MIT_GRANT),
     ("ISC", ISC_GRANT + """, provided that the above copyright notice and this permission
 notice appear in all copies.\n\n""" + ISC_DISCLAIMER),
     ("0BSD", ISC_GRANT + ".\n\n" + ISC_DISCLAIMER),
-    ("BSD-2-Clause", BSD_CONDITIONS + "\n\n" + BSD_DISCLAIMER),
-    ("BSD-3-Clause", BSD_CONDITIONS + "\n\n" + BSD_ENDORSEMENT + "\n\n" + BSD_DISCLAIMER),
     ("Apache-2.0", APACHE_NOTICE),
     # One-line notices.
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),

@@ -1,8 +1,11 @@
+import textwrap
+
 from corpus_tables import by_id, documents
 from pyspark.sql import functions as F
 
 from callweave.llm import licences
-from callweave.llm.licence_texts import APACHE_NOTICE, MIT_GRANT
+from callweave.llm.licence_texts import APACHE_NOTICE, BSD_TEXTS, FILES, ISC_DISCLAIMER, ISC_GRANT
+from callweave.llm.licence_texts import MIT_GRANT
 
 
 def test_entire_texts_and_notices(spark):
@@ -18,6 +21,29 @@ def test_entire_texts_and_notices(spark):
                    7: (None, []), 8: (None, [])}
 
 
+def test_usual_licence_files_in_several_widths(spark):
+    isc = (ISC_GRANT + ", provided that the above copyright notice and this permission notice "
+           "appear in all copies.\n\n" + ISC_DISCLAIMER)
+    bodies = [("MIT License", "MIT", MIT_GRANT), ("ISC License", "ISC", isc),
+              *((f"BSD {name[4]}-Clause License", name, text) for name, text in BSD_TEXTS)]
+    files = [(name, (FILES / f"{name}.txt").read_text(encoding="utf-8")) for name in (
+        "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC-BY-SA-4.0")]
+    texts, want = [], []
+    for width in (40, 57, 65, 72, 80, 100, 10_000):
+        wrap = lambda text: "\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in text.split("\n\n"))
+        for title, name, body in bodies:
+            holder = "Copyright (c) 2021, Someone" if width % 2 else "Copyright Someone Else"
+            texts.append(f"{title}\n\n{holder}\nAll rights reserved.\n\n{wrap(body)}\n")
+            want.append(name)
+        for name, text in files:
+            # Paragraphs with a copyright line keep their lines.
+            texts.append("\n\n".join(p if "Copyright (C)" in p or "Copyright [" in p else wrap(p)
+                                     for p in text.split("\n\n")))
+            want.append(name)
+    got = by_id(licences.scan_licences(documents(spark, texts), licences.known_licences(spark)))
+    assert [got[i].text_licence for i in range(len(texts))] == want
+
+
 def test_repeated_rows_and_empty_table(spark):
     table = documents(spark, ["Released under the MIT License."])
     known = licences.known_licences(spark)
