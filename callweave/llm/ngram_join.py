@@ -210,9 +210,10 @@ def verified(texts: DataFrame, words: int, similarity: float) -> DataFrame:
 
 def similar_texts(documents: DataFrame, similarity: float = SIMILARITY, words: int = WORDS,
                   recall: float = RECALL, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``doc_id, version, class_id, n_links, copies`` for every row.
+    """``doc_id, version, root, class_id, n_links, copies`` for every row.
 
-    ``class_id`` is the smallest doc_id among the texts that links connect; ``n_links`` is the
+    ``root`` is one for all texts that links connect, and ``class_id`` the smallest doc_id among
+    them, which other texts may have too if ids repeat; ``n_links`` is the
     number of other rows at the similarity or above, ``copies`` that of rows with its n-grams.
     """
     ensure_checkpoint_dir(documents.sparkSession)
@@ -239,11 +240,11 @@ def similar_texts(documents: DataFrame, similarity: float = SIMILARITY, words: i
             .withColumn("root", F.coalesce("root", "class")))
     ids = tied.groupBy("root").agg(F.min("first_id").alias("class_id")).hint("rebalance")
     answers = (tied.join(ids, "root")
-               .select("class", "class_id", "copies",
+               .select("class", "root", "class_id", "copies",
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
                .hint("rebalance"))
     return rows.select(*ROW, "class").join(answers, "class").select(
-        *ROW, "class_id", "n_links", "copies")
+        *ROW, "root", "class_id", "n_links", "copies")
 
 
 def one_of_each(documents: DataFrame, **settings) -> DataFrame:
@@ -253,7 +254,7 @@ def one_of_each(documents: DataFrame, **settings) -> DataFrame:
     """
     nameless = F.when(F.col("class_id").isNull(), F.col("version"))
     first = (similar_texts(documents, **settings).where("doc_id <=> class_id")
-             .groupBy("class_id", nameless.alias("text")).agg(F.min("version").alias("version"))
+             .groupBy("root", "class_id", nameless.alias("text")).agg(F.min("version").alias("version"))
              .select(F.coalesce("class_id", F.lit(-1)).alias("_id"), F.col("version").alias("_version")))
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"),

@@ -81,3 +81,11 @@ def test_one_of_each_class_stays(spark):
     assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted(
         [(5, "other"), (3, long + " x"), (None, "alone"), (None, "too"), (7, None), (8, ""), (9, " ")], key=str)
     assert ngram_join.one_of_each(table.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    texts = ["one two three four five six seven", "red green blue black white grey pink"]
+    table = documents(spark, {1: texts[0]}).union(documents(spark, {1: texts[1]})).union(
+        documents(spark, {2: texts[0], 3: texts[1]}))
+    kept = ngram_join.one_of_each(table).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, text) for text in texts]
