@@ -32,8 +32,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
+from callweave.llm.ngram_join import MinHashes, band_shape, ngrams
 from callweave.session import ensure_checkpoint_dir
 
 TRAINING_DOCUMENTS = 24_000
@@ -45,7 +46,11 @@ REJECT_FROM = 0.7
 NEAR = 5
 # How many standard errors the log odds of a learnt entry must be above even odds.
 CERTAINTY = 4.0
-SKETCHED_LETTERS = 8
+# Training texts are copies if they share this much of their runs of words.
+COPY_WORDS = 3
+COPY_SIMILARITY = 0.7
+COPY_RECALL = 0.95
+COPY_HASHES = 96
 WORDS_REMEMBERED = 300_000
 
 # Common insults.
@@ -129,15 +134,34 @@ def described(rows: DataFrame, learnt: frozenset[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(features("text"))).drop("text")
 
 
+def with_bands(examples: DataFrame) -> DataFrame:
+    """Examples and their ``bands``: near copies have one of these hashes in common."""
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hashes = MinHashes(*band_shape(COPY_SIMILARITY, COPY_RECALL, COPY_HASHES))
+        for texts in batches:
+            grams = (ngrams((text or "").encode(), COPY_WORDS) for text in texts)
+            yield pd.Series([hashes(g).view(np.int64) if len(g) else [0] for g in grams], dtype=object)
+
+    return examples.withColumn("bands", bands("text"))
+
+
 def without_copies(examples: DataFrame) -> DataFrame:
     """One example of each group of copies, else their chance words would seem telling.
 
-    Near copies mostly agree in the smallest hash of their longer words.
+    Near copies share most of their runs of words.  An example goes if an earlier one of its
+    label agrees with it in a band of minimum hashes.
     """
-    longer = F.filter(F.split("text", r"\s+"), lambda word: F.length(word) >= SKETCHED_LETTERS)
-    sketch = F.array_min(F.transform(longer, lambda word: F.xxhash64(word)))
-    return (examples.withColumn("sketch", F.coalesce(sketch, F.xxhash64("text")))
-            .dropDuplicates(["sketch", "label"]).drop("sketch"))
+    examples = (with_bands(examples).withColumn("row", F.monotonically_increasing_id())
+                .checkpoint())
+    banded = examples.select("label", F.struct("doc_id", "row").alias("place"),
+                             F.explode("bands").alias("band"))
+    firsts = banded.groupBy("label", "band").agg(F.min("place").alias("first"))
+    # As many rows at most as there are examples, whose number is bounded.
+    copies = (banded.join(firsts, ["label", "band"]).where("first < place")
+              .select("place.row").distinct().checkpoint())
+    return examples.join(F.broadcast(copies), "row", "left_anti").drop("row", "bands")
 
 
 def learnt_lexicon(examples: DataFrame) -> frozenset[str]:
@@ -179,8 +203,7 @@ class ToxicityModel:
         chosen = labels.where(place < share)
         texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         examples = (without_copies(texts.join(F.broadcast(chosen), "doc_id"))
-                    .withColumn("third", F.pmod(F.xxhash64("doc_id", F.lit("third")), F.lit(3)))
-                    .checkpoint())
+                    .withColumn("third", F.pmod(F.xxhash64("doc_id", F.lit("third")), F.lit(3))))
         self.learnt = learnt_lexicon(examples.where("third = 0"))
         rest = described(examples.where("third > 0"), self.learnt).coalesce(4).checkpoint()
         kinds = {(r.third, r.label): r["count"] for r in rest.groupBy("third", "label").count()

@@ -50,3 +50,14 @@ def test_odd_tables(spark):
         got = toxicity.ToxicityModel(table, labels(rows)).score(table).collect()
         assert [r.score for r in got] == [share] * 4
     assert toxicity.ToxicityModel(table.limit(0), labels([(1, 1)])).score(table).count() == 4
+
+
+def test_only_near_copies_count_as_copies(spark):
+    rng = random.Random(8)
+    # Made-up words; all texts have one long word in common and nothing else.
+    texts = ["extraordinary " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(80))
+             for _ in range(30)]
+    copies = [text + " more" for text in texts[:10]]
+    examples = documents(spark, texts + copies).withColumn("label", F.lit(1.0))
+    kept = toxicity.without_copies(examples).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(30))
