@@ -1,7 +1,7 @@
 """Command line for the batch jobs that write outputs.
 
     python -m callweave district-report  --base DIR --out DIR [--month 0604] [--district Mukora]
-    python -m callweave monthly-reports  --base DIR --out DIR [--district Mukora]
+    python -m callweave monthly-reports  --base DIR --out DIR [--district Mukora] [--months 0604,0605]
     python -m callweave district-reports --base DIR --out DIR
     python -m callweave ingest           --base DIR --out DIR
     python -m callweave clean-exports    --base DIR --out DIR
@@ -12,7 +12,8 @@
 
 ``text-study`` reads text files, ``<base>/calls/<month>/*`` and ``<base>/homes/<month>/*``.  For the
 others ``--base`` is the folder of landed tables (``<base>/call_lines.parquet`` ...).
-A monthly run that was stopped goes on where it ended.  Master, partitions and memory
+A monthly run that was stopped goes on where it ended; ``--months`` runs these months again, finished or
+not, and leaves the output of all others alone.  Master, partitions and memory
 are those of ``spark-submit``.  Set ``spark.checkpoint.dir`` on the cluster; ``--checkpoint-dir`` is only
 used when the session has none.
 """
@@ -33,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--base", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--month", default="0604")
+    parser.add_argument("--months", type=lambda text: text.split(","), default=None,
+                        help="months to report, finished or not, for monthly-reports")
     parser.add_argument("--district", default="Mukora")
     parser.add_argument("--quarantine", default=None,
                         help="write call and home lines that are too short here instead of failing")
@@ -51,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
                                       quarantine_path=args.quarantine)
     elif args.job == "monthly-reports":
         restart.run_monthly_reports(spark, args.base, out, args.district,
-                                    on_malformed=on_malformed)
+                                    on_malformed=on_malformed, months=args.months)
     elif args.job == "district-reports":
         reports.write_per_district_reports(spark, args.base, out, on_malformed)
     elif args.job == "ingest":

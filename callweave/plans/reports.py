@@ -27,6 +27,7 @@ from callweave.plans import network_jobs as nj
 from callweave.sources import records as rec
 from callweave.sources import sinks
 from callweave.sources import tables as tab
+from callweave.sources.versioned import months_in
 
 SCORE_COLUMNS = ["id", "pagerank", "mean_incoming_calls"]
 
@@ -168,36 +169,20 @@ def report_lines(forward: DataFrame, scores: DataFrame) -> dict[str, DataFrame]:
     """The text of the three monthly outputs, by name: ``month`` and ``line``."""
     means = scores.select("month", "id", "mean_incoming_calls").where(
         F.col("mean_incoming_calls").isNotNull())
-    return {"scores": sinks.score_lines(scores.select("month", "id", "pagerank"), "pagerank"),
-            "mean_incoming_calls": sinks.score_lines(means, "mean_incoming_calls"),
-            "edge_list": sinks.edge_lines(net.doubled(forward.select("month", "src", "dst")))}
-
-
-def write_monthly_reports(spark: SparkSession, base: str, out_root: str,
-                          district: str = nj.DEFAULT_DISTRICT,
-                          months: list[str] | None = None) -> DataFrame:
-    """The flagship report for every month (or ``months``), in one run.
-
-    Each output is partitioned by month (``<out>/<kind>/month=YYMM``), and
-    only the months computed are replaced.
-    """
-    forward = nj.forward_edges(spark, base)
-    if months:
-        forward = forward.where(F.col("month").isin(list(months)))
-    forward = geo.touching_district(forward, district).checkpoint()
-    scores = rank_edges(forward, ["month"]).checkpoint()
-    for name, lines in report_lines(forward, scores).items():
-        sinks.write_tuples(lines, f"{out_root.rstrip('/')}/{name}", ["month"])
-    return scores.select("month", *SCORE_COLUMNS)
+    lines = {"scores": sinks.score_lines(scores.select("month", "id", "pagerank"), "pagerank"),
+             "mean_incoming_calls": sinks.score_lines(means, "mean_incoming_calls"),
+             "edge_list": sinks.edge_lines(net.doubled(forward.select("month", "src", "dst")))}
+    return {name: text.select("month", "line") for name, text in lines.items()}
 
 
 def write_per_district_reports(spark: SparkSession, base: str, out_root: str,
                                on_malformed: str = "fail") -> DataFrame:
     """Scores, averages and edge lists per month and listed district.
 
-    A month's earlier output is replaced in full: a district that no longer
-    has calls of its own leaves nothing behind.
+    The output of every month of the call table is replaced in full: a district
+    or a month that no longer has calls of its own leaves nothing behind.
     """
+    months = months_in(tab.read_calls(spark, base))
     forward = per_district_internal_edges(spark, base, forward_only=True,
                                           on_malformed=on_malformed).checkpoint()
     scores = rank_edges(forward, ["month", "district"]).checkpoint()
@@ -206,9 +191,9 @@ def write_per_district_reports(spark: SparkSession, base: str, out_root: str,
     means = scores.select(*parts, "id", "mean_incoming_calls").where(
         F.col("mean_incoming_calls").isNotNull())
     sinks.write_tuples_by_month(sinks.score_lines(scores.select(*parts, "id", "pagerank"),
-                                                  "pagerank"), f"{root}/scores", ["district"])
+                                                  "pagerank"), f"{root}/scores", ["district"], months)
     sinks.write_tuples_by_month(sinks.score_lines(means, "mean_incoming_calls"),
-                                f"{root}/mean_incoming_calls", ["district"])
+                                f"{root}/mean_incoming_calls", ["district"], months)
     sinks.write_tuples_by_month(sinks.edge_lines(net.doubled(forward.select(*parts, "src", "dst"))),
-                                f"{root}/edge_list", ["district"])
+                                f"{root}/edge_list", ["district"], months)
     return scores.select(*parts, *SCORE_COLUMNS)

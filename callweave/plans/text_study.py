@@ -24,14 +24,6 @@ from callweave.sources import text_files as txt
 MONTH_FOLDER = "([0-9]{4})/[^/]*$"
 
 
-def replace_months(lines: DataFrame, path: str, months: list[str]) -> None:
-    """Write ``line`` text to ``path/month=...``; months without lines are left empty."""
-    sinks.write_lines(lines, path, partition_cols=["month"])
-    written = {r.month for r in lines.select("month").distinct().collect()}
-    for month in set(months) - written:
-        lines.select("line").limit(0).write.mode("overwrite").text(f"{path}/month={month}")
-
-
 def write_text_study(spark: SparkSession, call_files: list[str], home_files: list[str], out_root: str,
                      district: str = nj.DEFAULT_DISTRICT, month_pattern: str = MONTH_FOLDER) -> None:
     """Rank every month of the files and write its reports under ``out_root``.
@@ -47,13 +39,13 @@ def write_text_study(spark: SparkSession, call_files: list[str], home_files: lis
             (calls, "|", rec.CALL_MIN_FIELDS, "short_call_lines"),
             (homes, ",", rec.LOCATION_MIN_FIELDS, "short_home_lines")):
         short = lines.where(F.size(split_fields(strip_cr("line"), delimiter)) < least)
-        replace_months(short.select("month", "line"), f"{root}/{name}", months)
+        sinks.replace_months(short.select("month", "line"), f"{root}/{name}", months)
     pairs = net.unordered_pair_counts(rec.calls(calls, on_malformed="drop"))
     edges = net.forward_located_edges(pairs, rec.parse_home_locations(homes, on_malformed="drop"))
     edges = geo.touching_district(edges, district).checkpoint()
     scores = reports.rank_edges(edges, ["month"]).checkpoint()
     for name, lines in reports.report_lines(edges, scores).items():
-        replace_months(lines, f"{root}/{name}", months)
+        sinks.replace_months(lines, f"{root}/{name}", months)
 
 
 def read_text_study(spark: SparkSession, out_root: str) -> DataFrame:

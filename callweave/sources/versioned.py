@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from callweave.sources.tables import read_if_written
+
 LEDGER_SCHEMA = StructType([StructField("batch", StringType()), StructField("version", LongType())])
 
 
@@ -27,11 +29,9 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        # Appending no rows creates the ledger folder if it is missing.
-        spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(f"{self.root}/ledger")
 
     def _ledger(self) -> list[tuple[str, int]]:
-        rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger").collect()
+        rows = read_if_written(self.spark, f"{self.root}/ledger", LEDGER_SCHEMA).collect()
         return [(r["batch"], r["version"]) for r in rows]
 
     def merged_batches(self) -> set[str]:

@@ -64,9 +64,9 @@ def test_rerun_leaves_no_vanished_district(spark, tmp_path):
     lines = spark.createDataFrame([("0601", "Lake", "(a,b)"), ("0601", "Hill", "(c,d)"),
                                    ("0602", "Lake", "(e,f)")], "month string, district string, line string")
     out = tmp_path / "edges"
-    sinks.write_tuples_by_month(lines, str(out), ["district"])
+    sinks.write_tuples_by_month(lines, str(out), ["district"], ["0601", "0602"])
     sinks.write_tuples_by_month(lines.where("month = '0601' AND district = 'Hill'"), str(out),
-                                ["district"])
+                                ["district"], ["0601"])
     assert ({str(f.relative_to(out)) for f in out.glob("month=*/district=*")}
             == {"month=0601/district=Hill", "month=0602/district=Lake"})
 
