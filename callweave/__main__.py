@@ -8,6 +8,7 @@
     python -m callweave mobility         --base DIR --out DIR
     python -m callweave contact-network  --base DIR --out DIR
     python -m callweave home-files       --base DIR --out DIR
+    python -m callweave migration-forecast --base DIR --out DIR
     python -m callweave text-study       --base DIR --out DIR [--district Mukora]
 
 ``text-study`` reads text files, ``<base>/calls/<month>/*`` and ``<base>/homes/<month>/*``.  For the
@@ -22,7 +23,8 @@ from __future__ import annotations
 
 import argparse
 
-from callweave.plans import exports, ingest, moves, network_jobs, reports, restart, text_study
+from callweave.plans import exports, ingest, migration_study, moves, network_jobs, reports, restart
+from callweave.plans import text_study
 from callweave.session import build_session
 
 
@@ -30,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="callweave")
     parser.add_argument("job", choices=["district-report", "monthly-reports", "district-reports",
                                         "ingest", "clean-exports", "mobility", "contact-network",
-                                        "home-files", "text-study"])
+                                        "home-files", "text-study", "migration-forecast"])
     parser.add_argument("--base", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--month", default="0604")
@@ -80,6 +82,8 @@ def main(argv: list[str] | None = None) -> None:
             network_jobs.network(spark, args.base, on_malformed), out)
     elif args.job == "home-files":
         moves.write_home_lines(moves.home_locations_from_calls(spark, args.base), out)
+    elif args.job == "migration-forecast":
+        migration_study.write_forecast(spark, args.base, out)
     elif args.job == "text-study":
         text_study.write_text_study(spark, [f"{args.base}/calls/*"], [f"{args.base}/homes/*"], out,
                                     args.district)
