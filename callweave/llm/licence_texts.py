@@ -5,9 +5,10 @@ wordings, such as with another postal address, ``~`` and a number follow its nam
 """
 
 import re
-from pathlib import Path
+from importlib import resources
 
-FILES = Path(__file__).parent / "licence_files"
+# Found in a folder and in a zipped package alike.
+FILES = resources.files("callweave.llm") / "licence_files"
 
 # Wordings shared by several licences.
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -88,11 +89,19 @@ def without_numbers(text: str) -> str:
     return re.sub(r"(?m)^\d\. ", "* ", text)
 
 
+def licence_files() -> list[tuple[str, str]]:
+    """Name and text of every file, by file name."""
+    found = sorted((file.name, file) for file in FILES.iterdir() if file.name.endswith(".txt"))
+    if not found:
+        raise FileNotFoundError(f"no licence texts in {FILES}")
+    return [(name.removesuffix(".txt").partition("~")[0], file.read_text(encoding="utf-8"))
+            for name, file in found]
+
+
 BSD_TEXTS = [("BSD-2-Clause", BSD_CONDITIONS + "\n\n" + BSD_DISCLAIMER),
              ("BSD-3-Clause", BSD_CONDITIONS + "\n\n" + BSD_ENDORSEMENT + "\n\n" + BSD_DISCLAIMER)]
 KNOWN_LICENCES = [
-    *((path.stem.partition("~")[0], text) for path in sorted(FILES.glob("*.txt"))
-      for text in wordings(path.read_text(encoding="utf-8"))),
+    *((name, wording) for name, text in licence_files() for wording in wordings(text)),
     *BSD_TEXTS,
     *((name, without_numbers(text)) for name, text in BSD_TEXTS),
     ("MIT", MIT_GRANT),

@@ -9,7 +9,7 @@ its own.
 
 Defined cases: a null text is an empty one and carries no licence, as does a text
 that is empty in canonical form; rows that repeat a ``doc_id`` pool their
-licences; other columns are ignored.
+licences; a row without ``doc_id`` has those of its own text; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -84,20 +84,22 @@ def scan_licences(documents: DataFrame, licences: DataFrame) -> DataFrame:
     ``text_licence`` names the licence that is the document's entire text, or is
     null; ``line_licences`` lists, in order of name, the notices found as lines.
     """
-    lines = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                             canonical_lines("text").alias("lines"))
+    key = [F.col("doc_id").cast("long").alias("doc_id"),
+           F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("nameless")]
+    lines = documents.select(*key, canonical_lines("text").alias("lines"))
     whole = F.struct(F.lit(True).alias("whole"),
                      F.sha2(canonical_text(F.col("lines")), 256).alias("digest"))
     each = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"),
                                                       F.sha2(line, 256).alias("digest")))
-    found = (lines.select("doc_id", F.explode(F.concat(F.array(whole), each)).alias("unit"))
-             .select("doc_id", "unit.*").join(licence_digests(licences), "digest")
-             .groupBy("doc_id")
+    found = (lines.select("doc_id", "nameless", F.explode(F.concat(F.array(whole), each)).alias("unit"))
+             .select("doc_id", "nameless", "unit.*").join(licence_digests(licences), "digest")
+             .groupBy(F.col("doc_id").alias("found_id"), F.col("nameless").alias("found_nameless"))
              .agg(F.min(F.when(F.col("whole"), F.col("licence"))).alias("text_licence"),
                   F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence"))))
                   .alias("line_licences")))
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"))
-            .join(found, "doc_id", "left")
+    same = (F.col("doc_id").eqNullSafe(F.col("found_id"))
+            & F.col("nameless").eqNullSafe(F.col("found_nameless")))
+    return (documents.select(*key).join(found, same, "left")
             .select("doc_id", "text_licence",
                     F.coalesce("line_licences", F.array().cast("array<string>"))
                     .alias("line_licences")))

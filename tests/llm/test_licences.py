@@ -1,6 +1,10 @@
+import subprocess
+import sys
 import textwrap
+import zipfile
+from pathlib import Path
 
-from corpus_tables import by_id, documents
+from corpus_tables import DOCUMENTS, by_id, documents
 from pyspark.sql import functions as F
 
 from callweave.llm import licences
@@ -59,3 +63,24 @@ def test_notices_of_the_corpus_are_found(spark, data_dir):
     lines = spark.read.parquet(f"{base}/documents.parquet").where(
         r"text rlike '(?m)^(Licensed|Released) under [A-Z].*\\.$'")
     assert found.where("size(line_licences) > 0").count() >= lines.count()
+
+
+def test_rows_without_id_have_their_own_licences(spark):
+    texts = ["Released under the MIT License.", "Nothing.", "Licensed under CC0 1.0."]
+    rows = [(None, text, None, None, None) for text in texts * 2]
+    found = licences.scan_licences(spark.createDataFrame(rows, DOCUMENTS), licences.known_licences(spark))
+    assert sorted((r.text_licence or "", r.line_licences) for r in found.collect()) == [
+        ("", []), ("", []), ("CC0-1.0", ["CC0-1.0"]), ("CC0-1.0", ["CC0-1.0"]), ("MIT", ["MIT"]), ("MIT", ["MIT"])]
+
+
+def test_zipped_package_has_all_texts(tmp_path):
+    package = Path(licences.__file__).parents[1]
+    with zipfile.ZipFile(tmp_path / "callweave.zip", "w") as zipped:
+        for file in package.rglob("*"):
+            if file.suffix in (".py", ".txt"):
+                zipped.write(file, file.relative_to(package.parent))
+    code = "from callweave.llm import licence_texts as t; print(t.__file__, len(t.KNOWN_LICENCES))"
+    printed = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, capture_output=True, text=True, check=True,
+                             env={"PYTHONPATH": str(tmp_path / "callweave.zip")}).stdout.split()
+    assert "callweave.zip" in printed[0]
+    assert int(printed[1]) == len(licences.KNOWN_LICENCES)
