@@ -1,12 +1,11 @@
-"""Exact duplicates: a tree merge of digest runs.
+"""Exact duplicates: a tree merge of sorted digest runs.
 
-Every text becomes a digest row and every digest row belongs to one of ``runs``
-runs.  A run first folds its own copies, then runs merge ``fan_in`` at a time,
-round after round, until one entry per distinct text is left; at each level the
-entry keeps the identifier that survives and how many rows it stands for.  The
-answer travels back down the same way: it is looked up by (text, run), so the
-copies of one text, even a third of all rows, are spread over all runs and no
-task ever holds them together.
+Every partition of the input becomes a run: its texts' digests in order, one entry per
+text with the identifier that survives and the number of rows it stands for.  Runs then
+merge ``fan_in`` at a time, round after round, until one is left.  A merged run is cut by
+digest over all tasks, so that the last one is no single task's work.  The answer travels
+back by (text, run): the copies of one text, even a third of all rows, stay spread over
+all runs and no task ever holds them together.
 
 Only digests move.  Two rows count as copies when their SHA-256, their length and
 a second, unrelated hash all agree.
@@ -23,12 +22,11 @@ from pyspark.sql import functions as F
 
 from callweave.session import ensure_checkpoint_dir
 
-RUNS = 64
-FAN_IN = 8
+FAN_IN = 16
 TEXT_KEY = ["digest", "n_bytes", "second_hash"]
 
 
-def digest_rows(documents: DataFrame, runs: int = RUNS) -> DataFrame:
+def digest_rows(documents: DataFrame) -> DataFrame:
     """``doc_id``, the three parts of the text key and the run of every row."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return documents.select(
@@ -36,19 +34,25 @@ def digest_rows(documents: DataFrame, runs: int = RUNS) -> DataFrame:
         F.unhex(F.sha2(text, 256)).alias("digest"),
         F.octet_length(text).alias("n_bytes"),
         F.xxhash64(text).alias("second_hash"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(runs)).cast("int").alias("run"))
+        F.spark_partition_id().alias("run"))
 
 
 def merge_runs(level: DataFrame, keep: str, fan_in: int) -> DataFrame:
-    """Merge every ``fan_in`` neighbouring runs, keeping one entry per text."""
-    survivor = F.max("keep_id") if keep == "largest" else F.min("keep_id")
+    """Merge every ``fan_in`` neighbouring runs, keeping one entry per text.
+
+    Spark has no hash table for survivors that are structs.  It sorts the entries of each task,
+    folds equal neighbours, exchanges the shorter runs and merges them the same way.
+    """
+    if keep == "largest":
+        survivor = F.max(F.struct(F.col("keep_id").isNotNull(), "keep_id"))
+    else:
+        survivor = F.min(F.struct(F.col("keep_id").isNull(), "keep_id"))
     return (level.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
-            .groupBy(*TEXT_KEY, "run")
-            .agg(survivor.alias("keep_id"), F.sum("group_size").alias("group_size")))
+            .groupBy("run", *TEXT_KEY)
+            .agg(survivor.getField("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
 
 
-def find_copies(documents: DataFrame, keep: str = "largest", runs: int = RUNS,
-                fan_in: int = FAN_IN) -> DataFrame:
+def find_copies(documents: DataFrame, keep: str = "largest", fan_in: int = FAN_IN) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row.
 
     ``keep`` says whose row stays of equal texts: the ``largest`` or the
@@ -57,10 +61,10 @@ def find_copies(documents: DataFrame, keep: str = "largest", runs: int = RUNS,
     if keep not in ("largest", "smallest"):
         raise ValueError("keep is 'largest' or 'smallest'")
     ensure_checkpoint_dir(documents.sparkSession)
-    rows = digest_rows(documents, runs).checkpoint()
+    rows = digest_rows(documents).checkpoint()
     leaves = merge_runs(rows.select(*TEXT_KEY, "run", F.col("doc_id").alias("keep_id"),
                                     F.lit(1).cast("long").alias("group_size")), keep, 1)
-    root, width = leaves, runs
+    root, width = leaves, (rows.agg(F.max("run")).first()[0] or 0) + 1
     while width > 1:
         root, width = merge_runs(root, keep, fan_in), -(-width // fan_in)
     repeated = root.where("group_size > 1").drop("run")

@@ -15,12 +15,36 @@ def test_largest_id_of_equal_texts_stays(spark):
 
 @pytest.mark.parametrize("runs,fan_in", [(1, 2), (5, 2), (64, 8), (10, 16)])
 def test_every_tree_gives_one_survivor(spark, runs, fan_in):
-    table = documents(spark, ["same"] * 200 + ["other"] * 3)
-    got = exact_copies.find_copies(table, "smallest", runs, fan_in)
+    table = documents(spark, ["same"] * 200 + ["other"] * 3).repartition(runs)
+    got = exact_copies.find_copies(table, "smallest", fan_in)
     assert sorted((r.doc_id, r.group_size) for r in got.where("kept").collect()) == [
         (0, 200), (200, 3)]
 
 
+def test_runs_are_merged_in_order(spark):
+    level = spark.range(9).selectExpr(
+        "unhex(sha2(string(id % 3), 256)) AS digest", "1 AS n_bytes", "id % 3 AS second_hash",
+        "int(id) AS run", "id AS keep_id", "1L AS group_size")
+    merged = exact_copies.merge_runs(level, "smallest", 9)
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortAggregate") == 2 and "HashAggregate" not in plan
+    assert sorted((r.run, r.keep_id, r.group_size) for r in merged.collect()) == [
+        (0, 0, 3), (0, 1, 3), (0, 2, 3)]
+
+
+@pytest.mark.parametrize("keep", ["largest", "smallest"])
+def test_a_row_with_an_id_stays(spark, keep):
+    table = documents(spark, ["x", "x"]).union(spark.createDataFrame([(None, "x", None, None, None)], DOCUMENTS))
+    got = exact_copies.find_copies(table, keep).where("kept").collect()
+    assert [r.keep_id for r in got] == [1 if keep == "largest" else 0]
+
+
+def test_very_long_text(spark):
+    long = "word " * 1_000_000
+    got = by_id(exact_copies.find_copies(documents(spark, [long, long + "x", long])))
+    assert [got[i].keep_id for i in range(3)] == [2, 1, 2]
+
+
 def test_odd_rows(spark):
     rows = [(None, "x", None, None, None), (7, "x", None, None, None), (7, "x", None, None, None),
             (None, "alone", None, None, None)]
