@@ -9,6 +9,8 @@
     python -m callweave contact-network  --base DIR --out DIR
     python -m callweave home-files       --base DIR --out DIR
     python -m callweave migration-forecast --base DIR --out DIR
+    python -m callweave export-audit     --base DIR --out DIR
+    python -m callweave mover-ranks      --base DIR --out DIR
     python -m callweave text-study       --base DIR --out DIR [--district Mukora]
 
 ``text-study`` reads text files, ``<base>/calls/<month>/*`` and ``<base>/homes/<month>/*``.  For the
@@ -23,8 +25,8 @@ from __future__ import annotations
 
 import argparse
 
-from callweave.plans import exports, ingest, migration_study, moves, network_jobs, reports, restart
-from callweave.plans import text_study
+from callweave.plans import export_audit, exports, ingest, migration_study, mover_ranks, moves
+from callweave.plans import network_jobs, reports, restart, text_study, travel
 from callweave.session import build_session
 
 
@@ -32,7 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="callweave")
     parser.add_argument("job", choices=["district-report", "monthly-reports", "district-reports",
                                         "ingest", "clean-exports", "mobility", "contact-network",
-                                        "home-files", "text-study", "migration-forecast"])
+                                        "home-files", "text-study", "migration-forecast",
+                                        "export-audit", "mover-ranks"])
     parser.add_argument("--base", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--month", default="0604")
@@ -77,6 +80,7 @@ def main(argv: list[str] | None = None) -> None:
                                            f"{out}/cog_trimmed")
         sinks_out = exports.strip_mobility_parentheses(spark, args.base)
         sinks_out.write.mode("overwrite").parquet(f"{out}/stripped")
+        travel.write_travel_radius(spark, args.base, out)
     elif args.job == "contact-network":
         network_jobs.write_contact_network(
             network_jobs.network(spark, args.base, on_malformed), out)
@@ -84,6 +88,10 @@ def main(argv: list[str] | None = None) -> None:
         moves.write_home_lines(moves.home_locations_from_calls(spark, args.base), out)
     elif args.job == "migration-forecast":
         migration_study.write_forecast(spark, args.base, out)
+    elif args.job == "export-audit":
+        export_audit.write_export_audit(spark, args.base, out)
+    elif args.job == "mover-ranks":
+        mover_ranks.write_mover_ranks(spark, args.base, out)
     elif args.job == "text-study":
         text_study.write_text_study(spark, [f"{args.base}/calls/*"], [f"{args.base}/homes/*"], out,
                                     args.district)

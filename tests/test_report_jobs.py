@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from callweave import __main__ as command_line
-from callweave.plans import exports, ingest, reports, restart
+from callweave.plans import exports, ingest, reports, restart, travel
 from callweave.sources.tables import CALL_LINES, HOME_LOCATIONS, SCHEMAS
 
 HOMES = {"A": "Mukora,Centre", "B": "Lake,West", "C": "Lake,West", "D": "Hill,North", "E": "Hill,North"}
@@ -126,6 +126,28 @@ def test_mobility_products_are_written_once(spark, landed, tmp_path):
         assert folders == products
 
 
+def test_radius_and_unusable_positions_are_written(spark, landed, tmp_path):
+    command_line.main(["mobility", "--base", landed, "--out", str(tmp_path)])
+    written = spark.read.parquet(f"{tmp_path}/travel_radius")
+    assert written.count() == travel.travel_radius(spark, landed).count() > 0
+    assert spark.read.parquet(f"{tmp_path}/without_position").columns == ["line"]
+
+
+def test_export_audit_is_written_once(spark, landed, tmp_path):
+    for _ in range(2):
+        command_line.main(["export-audit", "--base", landed, "--out", str(tmp_path)])
+    summary = spark.read.parquet(f"{tmp_path}/summary").collect()
+    assert len({r.export for r in summary}) == len(summary) > 0
+    assert spark.read.parquet(f"{tmp_path}/pairs").count() == sum(r.differ + r.missing + r.new for r in summary)
+
+
+def test_mover_ranks_are_written(spark, landed, tmp_path):
+    command_line.main(["mover-ranks", "--base", landed, "--out", str(tmp_path)])
+    summary = spark.read.parquet(f"{tmp_path}/summary").collect()
+    assert spark.read.parquet(f"{tmp_path}/movers_and_stayers").count() == sum(r.matched for r in summary)
+    assert spark.read.parquet(f"{tmp_path}/around_moves").count() > 0
+
+
 def test_edge_exports_are_cleaned_once(spark, landed, tmp_path):
     for _ in range(2):
         command_line.main(["clean-exports", "--base", landed, "--out", str(tmp_path)])
