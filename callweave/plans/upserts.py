@@ -5,13 +5,13 @@
 * Current homes: the latest known home location(s) of every subscriber.
 
 Each month is merged once; merging it again changes nothing (see
-:mod:`callweave.sources.versioned`).  A merge is one full outer join (pair
-totals) or one anti join and union (homes) on the subscriber keys.
+:mod:`callweave.sources.versioned`).  A merge writes the month's own rows; reading
+the table folds them into one per pair, or into the latest homes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -31,21 +31,31 @@ CURRENT_HOMES = StructType([
 ])
 
 
+def one_row_per_pair(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("src", "dst").agg(
+        F.sum("calls").alias("calls"), F.sum("months").alias("months"),
+        F.min("first_month").alias("first_month"), F.max("last_month").alias("last_month"))
+
+
+def latest_homes(rows: DataFrame) -> DataFrame:
+    """The homes of each subscriber's latest month."""
+    latest = F.max("month").over(Window.partitionBy("id"))
+    return rows.withColumn("latest", latest).where("month = latest").drop("latest")
+
+
+def pair_totals(spark: SparkSession, root: str, **settings) -> VersionedTable:
+    return VersionedTable(spark, root, PAIR_TOTALS, one_row_per_pair, **settings)
+
+
+def current_homes(spark: SparkSession, root: str, **settings) -> VersionedTable:
+    return VersionedTable(spark, root, CURRENT_HOMES, latest_homes, **settings)
+
+
 def merge_pair_counts(table: VersionedTable, month_counts: DataFrame, month: str) -> bool:
-    """Upsert one month's ``src, dst, calls`` into the pair totals."""
-    def combine(current: DataFrame) -> DataFrame:
-        new = month_counts.select("src", "dst", F.col("calls").alias("n"))
-        both = current.join(new, ["src", "dst"], "full_outer")
-        seen = F.col("n").isNotNull()
-        return both.select(
-            "src", "dst",
-            (F.coalesce("calls", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("bigint").alias("calls"),
-            (F.coalesce("months", F.lit(0)) + F.when(seen, 1).otherwise(0)).cast("bigint").alias("months"),
-            F.when(seen, F.least(F.coalesce("first_month", F.lit(month)), F.lit(month)))
-             .otherwise(F.col("first_month")).alias("first_month"),
-            F.when(seen, F.greatest(F.coalesce("last_month", F.lit(month)), F.lit(month)))
-             .otherwise(F.col("last_month")).alias("last_month"))
-    return table.merge(month, combine)
+    """Add one month's ``src, dst, calls`` to the pair totals."""
+    return table.merge(month, month_counts.select(
+        "src", "dst", "calls", F.lit(1).cast("long").alias("months"), F.lit(month).alias("first_month"),
+        F.lit(month).alias("last_month")))
 
 
 def merge_homes(table: VersionedTable, month_homes: DataFrame, month: str) -> bool:
@@ -54,17 +64,12 @@ def merge_homes(table: VersionedTable, month_homes: DataFrame, month: str) -> bo
     Months may arrive out of order: a subscriber already known from a later
     month keeps those rows.
     """
-    def combine(current: DataFrame) -> DataFrame:
-        newer = current.where(F.col("month") > F.lit(month)).select("id").distinct()
-        new = (month_homes.select("id", "district", "province", F.lit(month).alias("month"))
-               .join(newer, "id", "left_anti"))
-        return current.join(new.select("id").distinct(), "id", "left_anti").unionByName(new)
-    return table.merge(month, combine)
+    return table.merge(month, month_homes.select("id", "district", "province", F.lit(month).alias("month")))
 
 
 def pair_counts_upsert(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Merge every month's pair counts in order into a running pair table."""
-    table = VersionedTable(spark, root or scratch_dir(spark, "pair-totals"), PAIR_TOTALS)
+    table = pair_totals(spark, root or scratch_dir(spark, "pair-totals"))
     counts = nj.monthly_pair_call_counts(spark, base).checkpoint()
     for month in months_in(counts):
         merge_pair_counts(table, as_of_month(counts, month), month)
@@ -73,7 +78,7 @@ def pair_counts_upsert(spark: SparkSession, base: str, root: str | None = None)
 
 def current_home_location(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Merge every month's homes in order; the latest month of an id wins."""
-    table = VersionedTable(spark, root or scratch_dir(spark, "current-homes"), CURRENT_HOMES)
+    table = current_homes(spark, root or scratch_dir(spark, "current-homes"))
     homes = nj.home_locations(spark, base).checkpoint()
     for month in months_in(homes):
         merge_homes(table, as_of_month(homes, month), month)

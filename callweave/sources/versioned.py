@@ -1,11 +1,12 @@
-"""A running table that is updated by merges, with a ledger of merged batches.
+"""A running table to which batches are merged, with a ledger of merged batches.
 
-Without a transactional table format, each merge writes the new contents as
-a fresh version folder ``<root>/v=<n>`` and only then records the batch in
-the ledger ``<root>/ledger`` (batch key, version).  Readers use the latest
-version named in the ledger, so a merge that dies half-way leaves no trace:
-its version folder is simply written again by the retry.  A batch already
-in the ledger is never merged twice.
+Without a transactional table format, each merge writes a fresh version folder ``<root>/v=<n>``
+and only then records the batch in the ledger ``<root>/ledger``.  Readers use the versions that
+its latest entry names, so a merge that dies half-way leaves no trace: its version folder is
+simply written again by the retry.  A batch already in the ledger is never merged twice.
+
+A version has the rows of its batch only; readers fold those of one key into one.  Every
+``versions_read`` merges, the version written has the whole table and readers begin there.
 
 The ledger holds one row per merged batch (a month, say), so reading it on
 the driver is bounded by the number of batches, not by the data.
@@ -21,42 +22,54 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from callweave.sources.tables import read_if_written
 
-LEDGER_SCHEMA = StructType([StructField("batch", StringType()), StructField("version", LongType())])
+# ``first``: the version where a reader begins; null means at ``version``, which has everything.
+LEDGER_SCHEMA = StructType([StructField("batch", StringType()), StructField("version", LongType()),
+                            StructField("first", LongType())])
+VERSIONS_READ = 12
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType,
+                 fold: Callable[[DataFrame], DataFrame], versions_read: int = VERSIONS_READ):
+        """``fold`` combines the rows of each key.  It may be applied again to what it returned."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.fold = fold
+        self.versions_read = versions_read
 
-    def _ledger(self) -> list[tuple[str, int]]:
+    def _ledger(self) -> list[tuple[str, int, int]]:
         rows = read_if_written(self.spark, f"{self.root}/ledger", LEDGER_SCHEMA).collect()
-        return [(r["batch"], r["version"]) for r in rows]
+        return [(r["batch"], r["version"], r["version"] if r["first"] is None else r["first"]) for r in rows]
 
     def merged_batches(self) -> set[str]:
-        return {b for b, _ in self._ledger()}
+        return {batch for batch, _, _ in self._ledger()}
 
-    def latest_version(self) -> int:
-        return max((v for _, v in self._ledger()), default=0)
+    def _rows(self, first: int, last: int) -> DataFrame:
+        """The rows of these versions, not yet folded."""
+        if last == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(
+            *[f"{self.root}/v={version}" for version in range(first, last + 1)])
 
     def read(self) -> DataFrame:
-        version = self.latest_version()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+        _, last, first = max(self._ledger(), key=lambda entry: entry[1], default=("", 0, 0))
+        return self.fold(self._rows(first, last))
 
-    def merge(self, batch: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Apply ``combine(current) -> new contents`` once for ``batch``.
+    def merge(self, batch: str, rows: DataFrame) -> bool:
+        """Add the ``rows`` of ``batch`` once.
 
         Returns False (and changes nothing) if the batch was merged before.
         """
-        if batch in self.merged_batches():
+        ledger = self._ledger()
+        if batch in {merged for merged, _, _ in ledger}:
             return False
-        version = self.latest_version() + 1
-        new = combine(self.read()).select(*self.schema.fieldNames())
+        _, last, first = max(ledger, key=lambda entry: entry[1], default=("", 0, 1))
+        version, new = last + 1, rows.select(*self.schema.fieldNames())
+        if version - first >= self.versions_read:
+            new, first = self.fold(self._rows(first, last).unionByName(new)), version
         new.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        entry = self.spark.createDataFrame([(batch, version)], LEDGER_SCHEMA)
+        entry = self.spark.createDataFrame([(batch, version, first)], LEDGER_SCHEMA)
         entry.write.mode("append").parquet(f"{self.root}/ledger")
         return True
 
