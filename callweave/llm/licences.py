@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.llm.licence_texts import KNOWN_LICENCES
+from callweave.session import stored
 
 # Spellings that licence guidelines treat as the same word, in canonical form.
 EQUIVALENT_SPELLINGS = {
@@ -36,7 +37,7 @@ TITLE_LINE = (
     r"^(?:all rights reserved|(?:the )?(?:mit|isc|(?:new |modified |simplified |revised )?bsd|"
     r"bsd [023] clause(?: (?:new or revised|simplified))?|[023] clause bsd|"
     r"(?:bsd )?zero clause bsd|bsd zero clause) license(?: (?:mit|isc|0bsd|bsd [23] clause))?)$")
-# The organisation that a licence forbids to name.
+# The organisation that a licence forbids to name; names of over 100 characters stay as they are.
 NAMED_HOLDER = r"neither the name of .{1,100}? nor the names of (?:its|any) contributors"
 
 
@@ -91,8 +92,10 @@ def scan_licences(documents: DataFrame, licences: DataFrame) -> DataFrame:
                      F.sha2(canonical_text(F.col("lines")), 256).alias("digest"))
     each = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"),
                                                       F.sha2(line, 256).alias("digest")))
+    # Spark knows the size of files, and sends a short list to the lines instead of shuffling them.
+    digests = stored(licence_digests(licences), "licence-digests")
     found = (lines.select("doc_id", "nameless", F.explode(F.concat(F.array(whole), each)).alias("unit"))
-             .select("doc_id", "nameless", "unit.*").join(licence_digests(licences), "digest")
+             .select("doc_id", "nameless", "unit.*").join(digests, "digest")
              .groupBy(F.col("doc_id").alias("found_id"), F.col("nameless").alias("found_nameless"))
              .agg(F.min(F.when(F.col("whole"), F.col("licence"))).alias("text_licence"),
                   F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence"))))

@@ -10,12 +10,13 @@ found far more often in toxic documents.  The labelled documents are divided in
 the lexicon, the trees and the calibration, so none of them judges its own examples.
 
 All learning takes at most about ``TRAINING_DOCUMENTS`` labelled documents, chosen by a
-hash of their id; every document is scored, over its whole text.
+hash of their id; every document is scored, over its whole text.  The learnt part of the
+lexicon has at most ``LEARNT_ENTRIES`` entries, the surest ones.
 
 Defined cases: a null or empty text has features of zero and is scored by them; labels that
-are null or have no document are left out, a document labelled twice counts for each; if no
-document, or only one kind, is labelled, every score is that kind's share (0 without labels);
-rows may repeat and other columns are ignored.
+are null or have no document are left out, a document labelled twice counts for each; if
+the trees' third or the calibration's lacks a kind of label, every score is the share of toxic
+documents in both (0 without labels); rows may repeat and other columns are ignored.
 """
 
 from __future__ import annotations
