@@ -11,8 +11,9 @@
    bounded size.  Only counts and ties leave it, never the pairs.
 
 Defined cases: a text of one to four words has one n-gram, all of it; a null text or one
-without words is similar to nothing; rows that repeat a text are links of each other; a class
-takes the smallest ``doc_id`` in it, null if none has one; other columns are ignored.
+without words is similar to nothing but rows that repeat both it and its ``doc_id``; rows that
+repeat a text are links of each other; a class takes the smallest ``doc_id`` in it, null if none
+has one; other columns are ignored.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ source's words, and what is cut off is shared among the others by weight.
 
 Defined cases: a null or empty text has size 0 and may be taken at no cost; a source
 without words has target 0; null is a source of its own; rows that repeat a
-``doc_id`` are sampled one by one; an empty table gives an empty mix.
+``doc_id`` or have none are sampled one by one; an empty table gives an empty mix.
 """
 
 from __future__ import annotations

@@ -5,6 +5,7 @@ import pytest
 from corpus_tables import DOCUMENTS, by_id, documents
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from callweave.llm import hashing, passage_factors
 
@@ -66,5 +67,9 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.n_words, r.n_removed) for r in found.collect()), key=str)
     assert got == sorted([(None, 60, 0), (2, 60, 0), (2, 60, 0), (2, 61, 0), (3, 0, 0), (4, 0, 0),
                           (5, 61, 60)], key=str)
+    clashing = spark.createDataFrame(rows, DOCUMENTS).withColumns(
+        {name: F.lit("clash") for name in ("version", "block", "start", "window", "factors", "n_words")})
+    again = passage_factors.drop_copied_passages(clashing).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_removed) for r in again), key=str) == got
     empty = spark.createDataFrame([], DOCUMENTS)
     assert passage_factors.drop_copied_passages(empty).count() == 0

@@ -65,3 +65,20 @@ def test_mixed_documents_repeat_whole_rows(spark):
     assert mixed.columns == table.columns
     assert mixed.count() == plan.agg(F.sum("copies")).first()[0]
     assert source_mix.mixed_documents(table.limit(0)).count() == 0
+
+
+def test_copies_are_those_of_a_running_sum(spark):
+    """Each source passes its rows by size and id; a whole number crossed takes the row once more."""
+    rng = random.Random(8)
+    texts = ["w " * rng.randrange(40) for _ in range(400)]
+    table = documents(spark, texts, [rng.choice("aaab") for _ in texts])
+    plan = source_mix.plan_mix(table).collect()
+    for name in "ab":
+        own = sorted((r for r in plan if r.source == name), key=lambda r: (r.size, r.doc_id))
+        expected = own[0].target / own[0].source_size
+        taken, least, most = 0, 0.0, 1.0
+        for place, row in enumerate(own, 1):
+            taken += row.copies
+            # One offset in [0, 1) must explain every copy so far.
+            least, most = max(least, taken - place * expected), min(most, taken + 1 - place * expected)
+        assert least <= most + 1e-9
