@@ -39,10 +39,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """One document of each group whose word n-grams are much the same, and all others."""
     return ngram_join.one_of_each(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Documents as often as their source's weight asks for: not at all, once or twice."""
     return source_mix.mixed_documents(docs)
 
 
