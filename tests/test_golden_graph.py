@@ -175,6 +175,14 @@ def test_a_hot_source_is_spread_over_tasks(spark):
     assert t.light.where("src = 'bulk'").count() == 0
 
 
+def test_rounds_read_one_row_per_source(spark):
+    edges = spark.createDataFrame([("m", "a", "b"), ("m", "a", "c"), ("m", "a", "c"), ("n", "a", "b")],
+                                  "month string, src string, dst string")
+    t = gr.prepare_transitions(edges, ["month"])
+    assert sorted((r.month, r.src, r.out_n, len(r.targets)) for r in t.light.collect()) == [
+        ("m", "a", 3, 2), ("n", "a", 1, 1)]
+
+
 def test_round_guard_raises(network):
     f5 = geo.touching_district(network, "Metro")
     with pytest.raises(RuntimeError, match="did not converge"):
