@@ -100,3 +100,12 @@ def test_dates(spark):
     assert str(one(spark, "000000", text.yymmdd_date)) == "None"
     assert str(one(spark, "060228", text.yymmdd_date)) == "2006-02-28"
     assert one(spark, "0601", text.previous_month) == "0512"
+
+
+def test_dates_are_cast_not_parsed_by_pattern(spark, capsys):
+    # Made-up dates: a leap day, one of no leap year, no day at all, and other texts.
+    days = ["040229", "060229", "000000", "061231", "6123", "06123a", ""]
+    found = spark.createDataFrame([(d,) for d in days], "d string").select(text.yymmdd_date("d").alias("day"))
+    assert [str(r.day) for r in found.collect()] == ["2004-02-29", "None", "None", "2006-12-31"] + ["None"] * 3
+    found.explain()
+    assert "gettimestamp" not in capsys.readouterr().out
