@@ -67,6 +67,16 @@ def test_core_numbers(spark, seed):
     assert len(got) == len(neighbours(pairs))
 
 
+def test_core_rounds_know_vertices_by_number(spark, monkeypatch):
+    seen, plain = [], cores.next_values
+    monkeypatch.setattr(cores, "next_values", lambda values, links, key: seen.append(
+        (links.select("id", "other").dtypes, key)) or plain(values, links, key))
+    pairs = spark.createDataFrame([("m", "a", "b"), ("n", "a", "a")], "month string, lo string, hi string")
+    got = cores.core_numbers(pairs, ["month"]).collect()
+    assert sorted(map(tuple, got)) == [("m", "a", 1), ("m", "b", 1), ("n", "a", 0)]
+    assert seen and all(s == ([("id", "bigint"), ("other", "bigint")], []) for s in seen)
+
+
 def searched(near, start):
     """Distances by a plain search, one vertex after the other."""
     hops, queue = {v: 0 for v in start}, list(start)
