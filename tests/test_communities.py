@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 from callweave.operators import communities
+from callweave.operators.graph import _fixed_partitioning
 from callweave.plans import contacts
 
 LINKS = "month string, id string, other string, weight long"
@@ -80,3 +81,15 @@ def test_call_lines(spark, data_dir):
         groups = {r.id: r.community for r in found if r.month == month}
         districts = {a: homes.get((month, a), f"alone {a}") for a in groups}
         assert check_laws(groups, own) >= quality_by_hand(districts, own)
+
+
+def test_a_round_shuffles_one_message_per_link(spark):
+    table = spark.createDataFrame([("m", "a", "b", 1), ("m", "b", "a", 1), ("m", "b", "c", 2), ("m", "c", "b", 2)],
+                                  LINKS)
+    start = spark.createDataFrame([("m", "a", "x")], "month string, id string, community string")
+    people, graph, groups = communities.prepare(table, start, ["month"])
+    with _fixed_partitioning(spark, graph.partitions):
+        chosen = communities.choices(groups, graph, 0)
+        text = chosen._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange hashpartitioning") == 1
+    assert chosen.count() == people.count() == 3
