@@ -70,3 +70,13 @@ def test_a_pagerank_round_shuffles_only_its_messages(spark, rows_per_bucket):
         text = plan_text(gr.next_deltas(start, t))
     # Only the messages move; a split run also places the fanned-out frontier.
     assert text.count("Exchange") == (1 if t.hot is None else 2)
+
+
+def test_undirected_rows_hold_each_id_once(spark):
+    from callweave.operators import graph as gr
+    rows = [(1, "b", "a"), (2, "a", "b"), (3, "c", "c"), (4, None, "d"), (5, "e", None), (0, "f", "g")]
+    found = gr.undirected_edges(spark.createDataFrame(rows, "seq int, src string, dst string"), ["seq"])
+    # The first row of a pair is kept as a struct: it names the orientation, not the ids again.
+    assert "src, src#" not in found._jdf.queryExecution().optimizedPlan().toString()
+    kept = {(r.src, r.dst) for r in found.collect()}
+    assert kept == {("b", "a"), ("c", "c"), (None, "d"), ("e", None), ("f", "g")}
