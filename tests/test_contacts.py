@@ -128,3 +128,9 @@ def test_hops_to_capital_of_call_lines(spark, data_dir):
     for link in contacts.mutual_links(contacts.nj.unordered_pairs(spark, base)).collect():
         a, b = hops[link.month, link.id], hops[link.month, link.other]
         assert a == b is None or abs(a - b) <= 1
+
+
+def test_sketches_are_shuffled_once_for_each_join(spark):
+    links = cores.both_ways(spark.createDataFrame([("m", "a", "b"), ("m", "b", "c")], PAIRS), ["month"])
+    plan = paths.reach(links, 2, ["month"])._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE" not in plan
