@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from callweave.functions import text
 from callweave.plans import exports
 from callweave.sources import records as rec
+from callweave.sources.tables import CALL_LINES
 
 
 def one(spark, value, expr):
@@ -109,3 +110,14 @@ def test_dates_are_cast_not_parsed_by_pattern(spark, capsys):
     assert [str(r.day) for r in found.collect()] == ["2004-02-29", "None", "None", "2006-12-31"] + ["None"] * 3
     found.explain()
     assert "gettimestamp" not in capsys.readouterr().out
+
+
+def test_only_short_lines_are_split(spark):
+    # Made-up lines with one to five fields; a carriage return is no field.
+    lines = ["", "a|b|060101", "a|b|060101\r", "a|b|060101|", "a|b|060101|10:00:00|5"]
+    rows = spark.createDataFrame([("f", n, line, "0601", None) for n, line in enumerate(lines)], CALL_LINES)
+    found = rec.rejected_call_lines(rows)
+    assert sorted((r.line_no, r.line, r.n_fields) for r in found.collect()) == [
+        (0, "", 1), (1, "a|b|060101", 3), (2, "a|b|060101\r", 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("split(" in step for step in plan.splitlines() if "Filter" in step)
