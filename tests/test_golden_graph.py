@@ -195,3 +195,12 @@ def test_empty_graph_and_high_tolerance(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
     ranks = {r.id: r.pagerank for r in gr.pagerank(edges, tol=0.2).collect()}
     assert ranks == {"a": 0.15, "b": 0.15}
+
+
+def test_edges_are_numbered_without_their_names(spark):
+    rows = [("m", "a", "b", 1), ("m", "a", "b", 4), ("m", "c", "b", None), ("m", "b", "a", None)]
+    edges = spark.createDataFrame(rows, "month string, src string, dst string, calls long")
+    _, numbered = gr.number_vertices(gr.count_parallel(edges, ["month"])[0], ["month"])
+    assert numbered.columns == ["vertex", "to", "n"]
+    means = {r.id: r.mean_incoming_calls for r in gr.rank_scores(edges, ["month"]).collect()}
+    assert means == {"a": None, "b": 2.5, "c": None}
