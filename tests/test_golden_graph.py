@@ -204,3 +204,15 @@ def test_edges_are_numbered_without_their_names(spark):
     assert numbered.columns == ["vertex", "to", "n"]
     means = {r.id: r.mean_incoming_calls for r in gr.rank_scores(edges, ["month"]).collect()}
     assert means == {"a": None, "b": 2.5, "c": None}
+
+
+@pytest.mark.parametrize("rows_per_bucket", [200_000, 100])
+def test_a_round_sends_packed_rows(spark, rows_per_bucket):
+    edges = spark.range(3000).select(F.lit("hub").alias("src"), F.col("id").cast("string").alias("dst"))
+    t = gr.prepare_transitions(edges.union(edges.select("dst", "src")), [], rows_per_bucket)
+    with gr._fixed_partitioning(spark, t.partitions):
+        sent = gr.next_deltas(gr.start_deltas(t), t).groupBy(F.col("places").isNull().alias("own"))
+        rows = {r.own: r["count"] for r in sent.count().collect()}
+    # One row for each block, and from each block or bucket of edges one for each block it reaches.
+    assert rows[True] <= t.partitions
+    assert rows[False] <= t.partitions * t.packed.count() < 3000
